@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import Shop
-from cartwheel.plans import baskets, customers, orders, payments, products
+from cartwheel import schema as S
+from cartwheel.plans import baskets, customers, lines, orders, payments, products
+from cartwheel.session import fresh_folder
+from cartwheel.warehouse import checks, csv, load, store, suite
 
 
 def _shop(spark: SparkSession, folder: str) -> Shop:
@@ -242,3 +245,60 @@ def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def copurchase_components(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.copurchase_components(_shop(spark, folder))
+
+
+# Derived tables and approximations
+def approx_median_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.approx_median_order_value(_shop(spark, folder))
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.approx_distinct_buyers_by_month(_shop(spark, folder))
+
+
+def price_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.price_shop_lines(_shop(spark, folder))
+
+
+def roll_up_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.roll_up_shop_totals(_shop(spark, folder))
+
+
+# Warehouse
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_primary_keys(_shop(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_foreign_keys(_shop(spark, folder))
+
+
+def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate and load the tables of ``folder`` into a new warehouse folder
+    under the session's shared root."""
+    return load.load_warehouse(load.read_declared(spark, folder),
+                               fresh_folder(spark, "warehouse"))
+
+
+def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the account summary table; returns the stored rows."""
+    df = customers.customer_summary(_shop(spark, folder))
+    return store.store_table(df, fresh_folder(spark, "tables"), "customer_summary")[0]
+
+
+def enriched_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the wide sales table; returns the stored rows."""
+    df = products.enriched_lines(_shop(spark, folder))
+    return store.store_table(df, fresh_folder(spark, "tables"), "enriched_order_lines")[0]
+
+
+def run_report_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Run and store every report; returns report and row_count."""
+    return suite.run_report_suite(_shop(spark, folder), fresh_folder(spark, "reports"))
+
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the accounts as CSV to a new folder and read them back typed."""
+    target = fresh_folder(spark, "csv-export")
+    csv.csv_export(_shop(spark, folder).users, target)
+    return csv.csv_read(spark, target, S.SCHEMAS[S.USERS])

@@ -446,3 +446,30 @@ SELECT u.country, o.payment_method, sum(o.total_amount)::DOUBLE AS revenue
 FROM shop_orders o JOIN shop_users u ON o.user_id = u.user_id
 GROUP BY 1, 2 ORDER BY country NULLS LAST, revenue DESC NULLS LAST
 """
+
+
+def customer_summary(shop: Shop, low: float = 100, high: float = 500) -> DataFrame:
+    """One row per distinct account id: order count, spend, first and last
+    order and spend segment; the table later account reports read."""
+    accounts = shop.users.select("user_id").distinct()
+    return (accounts.join(orders_per_user(shop.orders), "user_id", "left")
+            .select("user_id",
+                    F.coalesce("num_orders", F.lit(0)).cast("bigint").alias("num_orders"),
+                    as_double("spend").alias("total_spent"),
+                    F.col("first_order").alias("first_order_date"),
+                    F.col("last_order").alias("last_order_date"),
+                    spend_segment("spend", low, high).alias("segment")))
+
+
+CUSTOMER_SUMMARY_SQL = """
+SELECT a.user_id, coalesce(s.num_orders, 0) AS num_orders, s.spend::DOUBLE AS total_spent,
+       s.first_order_date, s.last_order_date,
+       CASE WHEN s.spend IS NULL OR s.spend = 0 THEN 'No spend'
+            WHEN s.spend < 100 THEN 'Low value'
+            WHEN s.spend < 500 THEN 'Medium value'
+            ELSE 'High value' END AS segment
+FROM (SELECT DISTINCT user_id FROM shop_users) a
+LEFT JOIN (SELECT user_id, count(*) AS num_orders, sum(total_amount) AS spend,
+                  min(order_date) AS first_order_date, max(order_date) AS last_order_date
+           FROM shop_orders GROUP BY user_id) s ON s.user_id = a.user_id
+"""

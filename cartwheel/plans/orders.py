@@ -360,3 +360,25 @@ FROM (SELECT user_id, count(*) AS num_orders,
 ORDER BY orders_per_month DESC NULLS LAST, user_id NULLS LAST
 LIMIT 50
 """
+
+
+def approx_median_order_value(shop: Shop, rank_error: float = 0.001) -> DataFrame:
+    """Approximate median order total per payment method, for when exact
+    medians cost too much: a mergeable quantile sketch per group whose
+    returned value is one of the group's totals, its rank within
+    ``rank_error`` x count of the middle. num_orders is exact."""
+    accuracy = int(round(1 / rank_error))
+    return (shop.orders.groupBy("payment_method")
+            .agg(F.count("total_amount").alias("num_orders"),
+                 as_double(F.percentile_approx("total_amount", 0.5, accuracy))
+                 .alias("approx_median")))
+
+
+def approx_distinct_buyers_by_month(shop: Shop, rsd: float = 0.01) -> DataFrame:
+    """Orders (exact) and an estimate of distinct buyers per calendar month.
+    A HyperLogLog++ sketch per month with relative standard deviation
+    ``rsd``; guest orders count as orders but not as buyers."""
+    return (shop.orders.groupBy(month_start("order_date").alias("month"))
+            .agg(F.count("*").alias("num_orders"),
+                 F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_buyers"))
+            .orderBy(asc("month")))
