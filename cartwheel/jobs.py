@@ -11,6 +11,9 @@ from cartwheel import Shop
 from cartwheel import schema as S
 from cartwheel.plans import baskets, customers, lines, orders, payments, products
 from cartwheel.session import fresh_folder
+from cartwheel.sources import synthetic
+from cartwheel.streaming import orders as stream_orders
+from cartwheel.streaming import payments as stream_payments
 from cartwheel.warehouse import checks, csv, load, store, suite
 
 
@@ -302,3 +305,66 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
     target = fresh_folder(spark, "csv-export")
     csv.csv_export(_shop(spark, folder).users, target)
     return csv.csv_read(spark, target, S.SCHEMAS[S.USERS])
+
+
+# Streams: the folder is the landing folder; the result table and the
+# checkpoint live in a new folder under the session's shared root.
+def stream_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_folder(spark, "stream-orders")
+    stream_orders.upsert_orders(spark, folder, f"{work}/table", f"{work}/checkpoint")
+    return stream_orders.read_orders_table(spark, f"{work}/table")
+
+
+def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_folder(spark, "stream-daily")
+    stream_orders.daily_revenue_stream(spark, folder, f"{work}/table", f"{work}/checkpoint")
+    return stream_orders.read_daily_revenue(spark, f"{work}/table")
+
+
+def stream_payment_outcomes_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_folder(spark, "stream-payments")
+    stream_payments.hourly_payment_outcomes_stream(spark, folder, f"{work}/table",
+                                                   f"{work}/checkpoint")
+    return stream_payments.read_hourly_payment_outcomes(spark, f"{work}/table")
+
+
+# Synthetic data, sized like the tables of the folder.
+def _sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    return load.row_counts(_shop(spark, folder))
+
+
+def gen_users(spark: SparkSession, folder: str) -> DataFrame:
+    return synthetic.gen_users(spark, _sizes(spark, folder)[S.USERS])
+
+
+def gen_products(spark: SparkSession, folder: str) -> DataFrame:
+    return synthetic.gen_products(spark, _sizes(spark, folder)[S.PRODUCTS])
+
+
+def gen_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    n = _sizes(spark, folder)
+    return synthetic.gen_order_items(spark, n[S.ORDERS], n[S.PRODUCTS])
+
+
+def gen_orders(spark: SparkSession, folder: str) -> DataFrame:
+    n = _sizes(spark, folder)
+    items = synthetic.gen_order_items(spark, n[S.ORDERS], n[S.PRODUCTS])
+    return synthetic.gen_orders(spark, items, n[S.ORDERS], n[S.USERS])
+
+
+def derive_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments derived from the stored orders of the folder."""
+    return synthetic.derive_payments(_shop(spark, folder).orders)
+
+
+def generate_shop_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate a shop the size of the folder's tables and export every table
+    as CSV into a new folder; returns table_name and row_count read back."""
+    n = _sizes(spark, folder)
+    target = fresh_folder(spark, "synthetic-shop")
+    tables = synthetic.generate_shop(spark, n[S.USERS], n[S.PRODUCTS], n[S.ORDERS])
+    counts = []
+    for t, df in tables.items():
+        csv.csv_export(df, f"{target}/{t}")
+        counts.append((t, csv.csv_read(spark, f"{target}/{t}", S.SCHEMAS[t]).count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
