@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import Shop
 from cartwheel import schema as S
-from cartwheel.plans import baskets, customers, lines, orders, payments, products
+from cartwheel.plans import baskets, customers, lines, orders, payments, products, segments
 from cartwheel.session import fresh_folder
 from cartwheel.sources import synthetic
 from cartwheel.streaming import orders as stream_orders
@@ -368,3 +368,7 @@ def generate_shop_data(spark: SparkSession, folder: str) -> DataFrame:
         csv.csv_export(df, f"{target}/{t}")
         counts.append((t, csv.csv_read(spark, f"{target}/{t}", S.SCHEMAS[t]).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def rfm_customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.rfm_customer_clusters(_shop(spark, folder))

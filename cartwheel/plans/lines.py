@@ -33,7 +33,7 @@ def price_shop_lines(shop: Shop) -> DataFrame:
 
 PRICE_ORDER_LINES_SQL = """
 SELECT order_item_id,
-       round(quantity::DECIMAL(10,0) * unit_price * (100 - discount_pct) / 100, 2)
+       round(quantity::DECIMAL(10,0) * unit_price * (100 - discount_pct) * 0.01, 2)
          ::DECIMAL(12,2) AS line_amount
 FROM shop_order_items
 """

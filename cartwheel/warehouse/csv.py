@@ -60,3 +60,13 @@ def csv_ingest(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     df = csv_read(spark, path, schema)
     df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(df.columns)]).collect()
     return df
+
+
+# The accounts as a typed read of their CSV export returns them: empty text
+# comes back as null.
+USERS_ROUND_TRIP_SQL = """
+SELECT user_id, nullif(first_name, '') AS first_name, nullif(last_name, '') AS last_name,
+       nullif(email, '') AS email, signup_date, nullif(country, '') AS country,
+       nullif(city, '') AS city, marketing_opt_in
+FROM shop_users
+"""

@@ -93,3 +93,10 @@ def run_report_suite(shop: Shop, root: str, names: Iterable[str] | None = None,
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         results = list(pool.map(run, chosen))
     return shop.spark.createDataFrame(results, "report string, row_count bigint")
+
+
+def report_counts_sql(statements: dict[str, str]) -> str:
+    """DuckDB statement giving report and row_count for the named statements."""
+    parts = [f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql.strip()})) AS row_count"
+             for name, sql in statements.items()]
+    return "\nUNION ALL\n".join(parts)
