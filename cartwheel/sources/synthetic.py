@@ -65,48 +65,69 @@ def pick_index(seed: int, name: str, key: Column, n: int | Column) -> Column:
     return F.pmod(h, n if isinstance(n, Column) else F.lit(n))
 
 
-def pick(seed: int, name: str, key: Column, values: list) -> Column:
-    arr = F.array(*[F.lit(v) for v in values])
-    return F.element_at(arr, (pick_index(seed, name, key, len(values)) + 1).cast("int"))
+def _one_based(c: Column | str) -> Column:
+    return ((F.col(c) if isinstance(c, str) else c) + 1).cast("int")
 
 
-def _timestamp(seed: int, name: str, key: Column) -> Column:
-    """Uniform whole seconds from START to END inclusive."""
-    span = int((END - START).total_seconds()) + 1
-    secs = pick_index(seed, name, key, span)
-    return F.lit(START).cast("timestamp_ntz") + F.make_dt_interval(secs=secs.cast("decimal(18,6)"))
+def _element(values: list, index: str) -> Column:
+    """``values[index]`` for a draw column holding a 0-based index."""
+    return F.element_at(F.array(*[F.lit(v) for v in values]), _one_based(index))
 
 
-def _cents(seed: int, name: str, key: Column, low: int, high: int) -> Column:
-    """Uniform amount from low to high cents inclusive, as decimal(10,2)."""
-    c = F.lit(low) + pick_index(seed, name, key, high - low + 1)
-    return (c.cast("decimal(12,0)") / 100).cast("decimal(10,2)")
+def _nested_element(groups: dict, outer: str, inner_draw: str) -> Column:
+    """The ``inner_draw``-th (mod size) member of group ``outer`` (0-based)."""
+    members = F.array(*[F.array(*[F.lit(x) for x in v]) for v in groups.values()])
+    chosen = F.element_at(members, _one_based(outer))
+    return F.element_at(chosen, _one_based(F.pmod(F.col(inner_draw), F.size(chosen))))
 
 
-def _place(seed: int, prefix: str, key: Column, places: dict) -> tuple[Column, Column]:
-    country = pick(seed, f"{prefix}country", key, list(places))
-    city_map = F.create_map(*[x for k, v in places.items()
-                              for x in (F.lit(k), F.array(*[F.lit(c) for c in v]))])
-    cities = F.element_at(city_map, country)
-    city = F.element_at(cities, (pick_index(seed, f"{prefix}city", key, F.size(cities)) + 1)
-                        .cast("int"))
-    return country, city
+_SPAN = int((END - START).total_seconds()) + 1
+
+
+def _draw_seconds(seed: int, name: str, key: Column) -> Column:
+    """Uniform whole seconds from START to END inclusive (as an offset)."""
+    return pick_index(seed, name, key, _SPAN)
+
+
+def _at_offset(offset: str) -> Column:
+    return F.lit(START).cast("timestamp_ntz") + F.make_dt_interval(
+        secs=F.col(offset).cast("decimal(18,6)"))
+
+
+def _draw_cents(seed: int, name: str, key: Column, low: int, high: int) -> Column:
+    """Uniform amount from low to high cents inclusive (an integer)."""
+    return F.lit(low) + pick_index(seed, name, key, high - low + 1)
+
+
+def _money(cents: str) -> Column:
+    return (F.col(cents).cast("decimal(12,0)") / 100).cast("decimal(10,2)")
 
 
 def gen_users(spark: SparkSession, n: int = 50_000, seed: int = DEFAULT_SEED) -> DataFrame:
     """``n`` accounts with ids from 1: names, a unique e-mail (it carries the
-    id), uniform signup time, a country then a city within it, half opted in."""
+    id), uniform signup time, a country then a city within it, half opted in.
+
+    Draws are made in one projection and turned into values in the next, which
+    keeps each generated method small."""
     k = F.col("id")
-    first = pick(seed, "first_name", k, FIRST_NAMES)
-    last = pick(seed, "last_name", k, LAST_NAMES)
-    country, city = _place(seed, "", k, CITIES)
-    return spark.range(1, n + 1).select(
-        k.alias("user_id"), first.alias("first_name"), last.alias("last_name"),
-        F.concat(F.lower(first), F.lit("."), F.lower(last), k.cast("string"),
-                 F.lit("@example.com")).alias("email"),
-        _timestamp(seed, "signup_date", k).alias("signup_date"),
-        country.alias("country"), city.alias("city"),
+    draws = spark.range(1, n + 1).select(
+        k.alias("user_id"),
+        pick_index(seed, "first_name", k, len(FIRST_NAMES)).alias("_first"),
+        pick_index(seed, "last_name", k, len(LAST_NAMES)).alias("_last"),
+        _draw_seconds(seed, "signup_date", k).alias("_signup"),
+        pick_index(seed, "country", k, len(CITIES)).alias("_country"),
+        F.xxhash64(F.lit(seed), F.lit("city"), k).alias("_city"),
         (uniform(seed, "marketing_opt_in", k) < 0.5).alias("marketing_opt_in"))
+    return draws.select(
+        "user_id", _element(FIRST_NAMES, "_first").alias("first_name"),
+        _element(LAST_NAMES, "_last").alias("last_name"),
+        F.concat(_element([x.lower() for x in FIRST_NAMES], "_first"), F.lit("."),
+                 _element([x.lower() for x in LAST_NAMES], "_last"),
+                 F.col("user_id").cast("string"), F.lit("@example.com")).alias("email"),
+        _at_offset("_signup").alias("signup_date"),
+        _element(list(CITIES), "_country").alias("country"),
+        _nested_element(CITIES, "_country", "_city").alias("city"),
+        "marketing_opt_in")
 
 
 def gen_products(spark: SparkSession, n: int = 50_000, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -114,14 +135,22 @@ def gen_products(spark: SparkSession, n: int = 50_000, seed: int = DEFAULT_SEED)
     a name from the subcategory, price 5.00 to 500.00, creation time, 75%
     active."""
     k = F.col("id")
-    category, sub = _place(seed, "product_", k, SUBCATEGORIES)
-    return spark.range(1, n + 1).select(
+    draws = spark.range(1, n + 1).select(
         k.alias("product_id"),
-        F.concat_ws(" ", sub, pick(seed, "product_word", k, PRODUCT_WORDS)).alias("product_name"),
-        category.alias("category"), sub.alias("subcategory"),
-        _cents(seed, "price", k, 500, 50_000).alias("price"),
-        _timestamp(seed, "created_at", k).alias("created_at"),
+        pick_index(seed, "category", k, len(SUBCATEGORIES)).alias("_category"),
+        F.xxhash64(F.lit(seed), F.lit("subcategory"), k).alias("_sub"),
+        pick_index(seed, "product_word", k, len(PRODUCT_WORDS)).alias("_word"),
+        _draw_cents(seed, "price", k, 500, 50_000).alias("_price"),
+        _draw_seconds(seed, "created_at", k).alias("_created"),
         (uniform(seed, "is_active", k) < 0.75).alias("is_active"))
+    placed = draws.select(
+        "*", _element(list(SUBCATEGORIES), "_category").alias("category"),
+        _nested_element(SUBCATEGORIES, "_category", "_sub").alias("subcategory"))
+    return placed.select(
+        "product_id",
+        F.concat_ws(" ", "subcategory", _element(PRODUCT_WORDS, "_word")).alias("product_name"),
+        "category", "subcategory", _money("_price").alias("price"),
+        _at_offset("_created").alias("created_at"), "is_active")
 
 
 def gen_order_items(spark: SparkSession, n_orders: int = 100_000, n_products: int = 50_000,
@@ -133,22 +162,27 @@ def gen_order_items(spark: SparkSession, n_orders: int = 100_000, n_products: in
     o = F.col("id")
     lines = (spark.range(1, n_orders + 1)
              .select(o.alias("order_id"),
-                     F.explode(F.sequence(F.lit(1), (pick_index(seed, "lines", o, 5) + 1)
-                                          .cast("int"))).alias("line")))
+                     pick_index(seed, "lines", o, 5).alias("_lines"))
+             .select("order_id", F.explode(F.sequence(F.lit(1), _one_based("_lines")))
+                     .alias("line")))
     k = F.col("order_item_id")
-    items = lines.select(
-        ((F.col("order_id") - 1) * 5 + F.col("line")).alias("order_item_id"), "order_id")
-    items = items.select(
+    draws = lines.select(
+        ((F.col("order_id") - 1) * 5 + F.col("line")).alias("order_item_id"), "order_id"
+    ).select(
         "order_item_id", "order_id",
         (pick_index(seed, "product_id", k, n_products) + 1).alias("product_id"),
-        (pick_index(seed, "quantity", k, 3) + 1).cast("int").alias("quantity"),
-        _cents(seed, "unit_price", k, 500, 50_000).alias("unit_price"),
-        pick(seed, "discount_pct", k, DISCOUNTS).cast("decimal(5,2)").alias("discount_pct"))
+        _one_based(pick_index(seed, "quantity", k, 3)).alias("quantity"),
+        _draw_cents(seed, "unit_price", k, 500, 50_000).alias("_price"),
+        pick_index(seed, "discount_pct", k, len(DISCOUNTS)).alias("_discount"))
+    items = draws.select(
+        "order_item_id", "order_id", "product_id", "quantity",
+        _money("_price").alias("unit_price"),
+        _element(DISCOUNTS, "_discount").cast("decimal(5,2)").alias("discount_pct"))
     return items.withColumn("line_amount", line_amount())
 
 
-def _status(seed: int, key: Column) -> Column:
-    u = pick_index(seed, "status", key, 100)
+def _status(draw: str) -> Column:
+    u = F.col(draw)
     expr, edge = None, 0
     for status, weight in STATUS_WEIGHTS:
         edge += weight
@@ -163,14 +197,20 @@ def gen_orders(spark: SparkSession, items: DataFrame, n: int = 100_000, n_users:
     payment method and shipping place (independent of the buyer's home), and
     the total of the order's generated ``items``."""
     k = F.col("id")
-    country, city = _place(seed, "shipping_", k, CITIES)
-    orders = spark.range(1, n + 1).select(
+    draws = spark.range(1, n + 1).select(
         k.alias("order_id"),
         (pick_index(seed, "user_id", k, n_users) + 1).alias("user_id"),
-        _timestamp(seed, "order_date", k).alias("order_date"),
-        _status(seed, k).alias("status"),
-        pick(seed, "payment_method", k, PAYMENT_METHODS).alias("payment_method"),
-        country.alias("shipping_country"), city.alias("shipping_city"))
+        _draw_seconds(seed, "order_date", k).alias("_date"),
+        pick_index(seed, "status", k, 100).alias("_status"),
+        pick_index(seed, "payment_method", k, len(PAYMENT_METHODS)).alias("_method"),
+        pick_index(seed, "shipping_country", k, len(CITIES)).alias("_country"),
+        F.xxhash64(F.lit(seed), F.lit("shipping_city"), k).alias("_city"))
+    orders = draws.select(
+        "order_id", "user_id", _at_offset("_date").alias("order_date"),
+        _status("_status").alias("status"),
+        _element(PAYMENT_METHODS, "_method").alias("payment_method"),
+        _element(list(CITIES), "_country").alias("shipping_country"),
+        _nested_element(CITIES, "_country", "_city").alias("shipping_city"))
     totals = roll_up_order_totals(items).select(
         "order_id", F.col("total_amount").cast("decimal(12,2)").alias("total_amount"))
     return (orders.join(totals, "order_id", "left")
@@ -183,15 +223,19 @@ def derive_payments(orders: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     when failed; the payment comes 0 to 72 whole hours after the order.
     A projection of the orders: no shuffle."""
     k = F.col("order_id")
+    draws = orders.select(
+        "order_id", "order_date", "status", "total_amount",
+        pick_index(seed, "payment_status", k, 3).alias("_outcome"),
+        pick_index(seed, "payment_delay", k, 73).cast("int").alias("_hours"))
     settled = F.col("status").isin("shipped", "delivered")
-    status = F.when(settled, F.lit("paid")).otherwise(
-        pick(seed, "payment_status", k, ["paid", "refunded", "failed"]))
-    hours = pick_index(seed, "payment_delay", k, 73)
-    return orders.select(
+    outcome = F.when(settled, F.lit("paid")).otherwise(
+        _element(["paid", "refunded", "failed"], "_outcome"))
+    decided = draws.select("*", outcome.alias("payment_status"))
+    return decided.select(
         k.alias("payment_id"), k.alias("order_id"),
-        (F.col("order_date") + F.make_dt_interval(hours=hours.cast("int"))).alias("payment_date"),
-        status.alias("payment_status"),
-        F.when(status == "failed", F.lit(0).cast("decimal(12,2)"))
+        (F.col("order_date") + F.make_dt_interval(hours=F.col("_hours"))).alias("payment_date"),
+        "payment_status",
+        F.when(F.col("payment_status") == "failed", F.lit(0).cast("decimal(12,2)"))
         .otherwise(F.col("total_amount")).alias("amount"))
 
 
