@@ -409,7 +409,7 @@ def top_spend_decile(shop: Shop, tiles: int = 10) -> DataFrame:
     :func:`first_rows`."""
     spend = F.coalesce(F.col("spend"), F.lit(0).cast("decimal(38,2)"))
     rows = _spend_all_accounts(shop).select(*NAME, as_double(spend).alias("total_spent"))
-    n_accounts = rows.count()
+    n_accounts = shop.users.select(*NAME).distinct().count()
     keep = -(-n_accounts // tiles)
     first = first_rows(rows, keep, desc("total_spent"), *[asc(c) for c in NAME])
     return (first.withColumn("spend_decile", F.lit(1).cast("bigint"))
