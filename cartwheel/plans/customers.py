@@ -264,8 +264,11 @@ LIMIT 50
 
 
 def users_without_orders(shop: Shop, n: int = 100) -> DataFrame:
-    """The ``n`` earliest-registered accounts that never placed an order."""
-    never = shop.users.join(shop.orders.select("user_id"), "user_id", "left_anti")
+    """The ``n`` earliest-registered accounts that never placed an order.
+    Buyers are reduced to distinct ids first, so a buyer with many orders adds
+    one row to the anti-join, not one per order."""
+    buyers = shop.orders.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    never = shop.users.join(buyers, "user_id", "left_anti")
     return top_k(never, n, asc("signup_date"), asc("user_id"))
 
 

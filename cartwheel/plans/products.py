@@ -232,8 +232,11 @@ ORDER BY distinct_categories DESC
 
 
 def unsold_products(shop: Shop, n: int = 100) -> DataFrame:
-    """The ``n`` oldest catalogue items that appear on no order line."""
-    unsold = shop.products.join(shop.items.select("product_id"), "product_id", "left_anti")
+    """The ``n`` oldest catalogue items that appear on no order line. Sold
+    items are reduced to distinct ids first: an item on a large share of the
+    lines adds one row to the anti-join."""
+    sold = shop.items.where(F.col("product_id").isNotNull()).select("product_id").distinct()
+    unsold = shop.products.join(sold, "product_id", "left_anti")
     return top_k(unsold, n, asc("created_at"), asc("product_id"))
 
 
