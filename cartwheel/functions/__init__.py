@@ -7,11 +7,11 @@ passes through the session time zone.
 
 from cartwheel.functions.calendar import (
     day_of, days_between, hour_of, hour_start, hours_between, month_start,
-    months_between, week_start,
+    months_between, ntz_literal, week_start,
 )
 from cartwheel.functions.money import as_double, mean, ratio, spend_segment
 
 __all__ = [
     "as_double", "day_of", "days_between", "hour_of", "hour_start", "hours_between",
-    "mean", "month_start", "months_between", "ratio", "spend_segment", "week_start",
+    "mean", "month_start", "months_between", "ntz_literal", "ratio", "spend_segment", "week_start",
 ]

@@ -6,6 +6,8 @@ is one day, 10:59 to 11:01 one hour, Jan 31 to Feb 1 one month.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,3 +57,9 @@ def months_between(start: str | Column, end: str | Column) -> Column:
     """Calendar-month boundaries crossed from ``start`` to ``end``, as bigint."""
     s, e = _col(start), _col(end)
     return ((F.year(e) - F.year(s)) * 12 + F.month(e) - F.month(s)).cast("bigint")
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zoneless timestamp literal, independent of the session and process
+    time zones (built from its text, not from an epoch instant)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

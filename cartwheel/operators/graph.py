@@ -38,12 +38,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     one orderable type; direction and repeats do not matter."""
     current = (edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                .where(F.col("u") != F.col("v")).distinct().checkpoint(eager=True))
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = nxt.exceptAll(current).limit(1).count() + \
-            current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        nxt_size = nxt.count()
+        # Both are sets of edges: equal sizes and nothing new means equal.
+        same = nxt_size == size and nxt.exceptAll(current).limit(1).count() == 0
+        current, size = nxt, nxt_size
+        if same:
             break
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwheel import Shop
 from cartwheel.functions import (
-    as_double, days_between, mean, month_start, ratio, spend_segment,
+    as_double, days_between, mean, month_start, ntz_literal, ratio, spend_segment,
 )
 from cartwheel.operators.ranking import first_rows, top_k
 from cartwheel.plans.rollups import orders_per_user
@@ -178,7 +178,7 @@ def user_recency(shop: Shop, as_of: dt.datetime = DEFAULT_AS_OF, n: int = 50) ->
             .groupBy("user_id").agg(F.max("order_date").alias("last_order_date")))
     rows = (shop.users.join(last, "user_id", "left")
             .select(*NAME, "last_order_date",
-                    days_between("last_order_date", F.lit(as_of).cast("timestamp_ntz"))
+                    days_between("last_order_date", ntz_literal(as_of))
                     .alias("days_since_last_order")))
     return top_k(rows, n, desc("days_since_last_order"), *[asc(c) for c in NAME])
 
@@ -286,7 +286,7 @@ def recently_active_users(shop: Shop, as_of: dt.datetime = DEFAULT_AS_OF, days:
     ``days`` days (no upper bound). The cutoff is a literal, so the filter
     reaches the Parquet scan."""
     cutoff = as_of - dt.timedelta(days=days)
-    recent = shop.orders.where(F.col("order_date") >= F.lit(cutoff).cast("timestamp_ntz"))
+    recent = shop.orders.where(F.col("order_date") >= ntz_literal(cutoff))
     g = (shop.users.join(orders_per_user(recent), "user_id")
          .groupBy(*NAME)
          .agg(F.sum("num_orders").alias("recent_orders"),

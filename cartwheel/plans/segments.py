@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel import Shop
-from cartwheel.functions import days_between
+from cartwheel.functions import days_between, ntz_literal
 from cartwheel.plans.rollups import orders_per_user
 
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1)
@@ -27,7 +27,7 @@ def rfm_features(orders: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataF
     per_user = orders_per_user(orders)
     return per_user.select(
         "user_id",
-        days_between("last_order", F.lit(as_of).cast("timestamp_ntz")).alias("recency_days"),
+        days_between("last_order", ntz_literal(as_of)).alias("recency_days"),
         F.col("num_orders").alias("frequency"),
         F.coalesce(F.col("spend").cast("double"), F.lit(0.0)).alias("monetary"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel import schema as S
+from cartwheel.functions import ntz_literal
 from cartwheel.plans.lines import line_amount, roll_up_order_totals
 
 DEFAULT_SEED = 42
@@ -90,7 +91,7 @@ def _draw_seconds(seed: int, name: str, key: Column) -> Column:
 
 
 def _at_offset(offset: str) -> Column:
-    return F.lit(START).cast("timestamp_ntz") + F.make_dt_interval(
+    return ntz_literal(START) + F.make_dt_interval(
         secs=F.col(offset).cast("decimal(18,6)"))
 
 
