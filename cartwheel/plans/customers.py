@@ -17,7 +17,7 @@ from cartwheel.functions import (
     as_double, days_between, mean, month_start, ntz_literal, ratio, spend_segment,
 )
 from cartwheel.operators.ranking import first_rows, top_k
-from cartwheel.plans.rollups import orders_per_user
+from cartwheel.plans.rollups import buyer_rollup, orders_per_user
 
 asc = F.asc_nulls_last
 desc = F.desc_nulls_last
@@ -28,12 +28,12 @@ NAME = ("user_id", "first_name", "last_name")
 
 def _buyers(shop: Shop) -> DataFrame:
     """Account rows joined to their buyer rollup (accounts with orders only)."""
-    return shop.users.join(orders_per_user(shop.orders), "user_id")
+    return shop.users.join(buyer_rollup(shop), "user_id")
 
 
 def _accounts(shop: Shop) -> DataFrame:
     """Every account row with its buyer rollup, or nulls."""
-    return shop.users.join(orders_per_user(shop.orders), "user_id", "left")
+    return shop.users.join(buyer_rollup(shop), "user_id", "left")
 
 
 def total_users(shop: Shop) -> DataFrame:
@@ -455,7 +455,7 @@ def customer_summary(shop: Shop, low: float = 100, high: float = 500) -> DataFra
     """One row per distinct account id: order count, spend, first and last
     order and spend segment; the table later account reports read."""
     accounts = shop.users.select("user_id").distinct()
-    return (accounts.join(orders_per_user(shop.orders), "user_id", "left")
+    return (accounts.join(buyer_rollup(shop), "user_id", "left")
             .select("user_id",
                     F.coalesce("num_orders", F.lit(0)).cast("bigint").alias("num_orders"),
                     as_double("spend").alias("total_spent"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartwheel import Shop
 from cartwheel.functions import as_double, month_start, ratio
 from cartwheel.operators.ranking import top_k
-from cartwheel.plans.rollups import line_sums_per_order, order_multiplicity
+from cartwheel.plans.rollups import order_line_rollup, order_multiplicity
 
 asc = F.asc_nulls_last
 desc = F.desc_nulls_last
@@ -99,7 +99,7 @@ GROUP BY p.category ORDER BY avg_discount_pct DESC NULLS LAST
 
 def large_orders(shop: Shop, more_than: int = 3) -> DataFrame:
     """Orders with more than ``more_than`` lines and their line total."""
-    return (line_sums_per_order(shop.items)
+    return (order_line_rollup(shop)
             .where(F.col("num_lines") > more_than)
             .select("order_id", F.col("num_lines").alias("num_items"),
                     as_double("line_sum").alias("order_value"))
@@ -250,7 +250,7 @@ LIMIT 100
 
 def discount_by_user(shop: Shop, n: int = 50) -> DataFrame:
     """The ``n`` accounts with the highest plain mean line discount."""
-    per_order = line_sums_per_order(shop.items).select("order_id", "discount_sum", "discounted")
+    per_order = order_line_rollup(shop).select("order_id", "discount_sum", "discounted")
     per_user = (shop.orders.where(F.col("user_id").isNotNull())
                 .select("order_id", "user_id")
                 .join(per_order, "order_id")
@@ -278,7 +278,7 @@ LIMIT 50
 def total_mismatches(shop: Shop, tolerance: str = "0.01", n: int = 100) -> DataFrame:
     """The ``n`` orders whose stated total differs most from the sum of their
     line amounts, by more than ``tolerance`` (compared exactly in decimal)."""
-    sums = line_sums_per_order(shop.items).select("order_id", "line_sum")
+    sums = order_line_rollup(shop).select("order_id", "line_sum")
     diff = F.col("total_amount") - F.col("line_sum")
     rows = (shop.orders.select("order_id", "total_amount").join(sums, "order_id")
             .withColumn("diff", diff)

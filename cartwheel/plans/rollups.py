@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.sources.tables import Shop
+
+BUYERS = "orders_per_user"
+ORDER_LINES = "line_sums_per_order"
+
 
 def orders_per_user(orders: DataFrame) -> DataFrame:
     """One row per non-null user_id of the orders: num_orders (rows), spend
@@ -41,3 +46,13 @@ def order_multiplicity(orders: DataFrame, status: str | None = None) -> DataFram
     o = orders if status is None else orders.where(F.col("status") == status)
     return (o.where(F.col("order_id").isNotNull())
             .groupBy("order_id").agg(F.count("*").alias("copies")))
+
+
+def buyer_rollup(shop: Shop) -> DataFrame:
+    """:func:`orders_per_user` of the shop's orders, stored copy if attached."""
+    return shop.rollup(BUYERS, lambda s: orders_per_user(s.orders))
+
+
+def order_line_rollup(shop: Shop) -> DataFrame:
+    """:func:`line_sums_per_order` of the shop's lines, stored copy if attached."""
+    return shop.rollup(ORDER_LINES, lambda s: line_sums_per_order(s.items))

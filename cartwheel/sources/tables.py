@@ -46,6 +46,15 @@ class Shop:
             self.frames[name] = read_table(self.spark, self.folder, name)
         return self.frames[name]
 
+    def rollup(self, name: str, build) -> DataFrame:
+        """A derived table several analyses share: the stored copy if one was
+        attached under ``name`` (see :meth:`with_tables`), else ``build(self)``."""
+        return self.frames[name] if name in self.frames else build(self)
+
+    def with_tables(self, **tables: DataFrame) -> "Shop":
+        """The same shop with extra (for example stored, shared) tables attached."""
+        return Shop(self.spark, self.folder, {**self.frames, **tables})
+
     @property
     def users(self) -> DataFrame:
         return self.table(S.USERS)

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 
 from cartwheel import Shop
-from cartwheel.plans import baskets, customers, orders, payments, products
+from cartwheel.plans import baskets, customers, orders, payments, products, rollups
 from cartwheel.warehouse import store
 
 # Report name -> analysis. The batch runs these with their default parameters.
@@ -70,19 +70,33 @@ REPORTS: dict[str, Callable[[Shop], DataFrame]] = {
 }
 
 
+def share_rollups(shop: Shop, root: str) -> Shop:
+    """Store the per-buyer and per-order rollups once under ``root`` and
+    return the shop with them attached: the reports that need them then read
+    these small tables instead of aggregating the orders and lines again."""
+    shared = {
+        rollups.BUYERS: rollups.orders_per_user(shop.orders),
+        rollups.ORDER_LINES: rollups.line_sums_per_order(shop.items),
+    }
+    stored = {name: store.store_table(df, root, name)[0] for name, df in shared.items()}
+    return shop.with_tables(**stored)
+
+
 def run_report_suite(shop: Shop, root: str, names: Iterable[str] | None = None,
                      parallel: int = 4) -> DataFrame:
     """Run the named reports (all by default) over ``shop`` and store each as
     a table named after it under ``root``. Returns report and row_count; a
     report that fails gets a null count and leaves the others stored.
 
-    Reports are submitted from ``parallel`` threads, so small reports share
-    the cluster instead of waiting for one another.
+    Shared rollups are stored first (:func:`share_rollups`). Reports are
+    submitted from ``parallel`` threads, so small reports share the cluster
+    instead of waiting for one another.
     """
     chosen = list(REPORTS) if names is None else list(names)
     unknown = [n for n in chosen if n not in REPORTS]
     if unknown:
         raise KeyError(f"unknown reports: {unknown}")
+    shop = share_rollups(shop, f"{root.rstrip('/')}/_shared")
 
     def run(name: str) -> tuple[str, int | None]:
         try:

@@ -145,3 +145,14 @@ def test_report_suite_stores_each_report(spark, scratch_dir):
                    "bought_together": 3}
     stored = store.read_table(spark, root, "orders_by_status")
     assert stored.agg(F.sum("num_orders")).first()[0] == 6
+
+
+def test_report_suite_with_shared_rollups_equals_direct_reports(spark, scratch_dir):
+    shop = R.shop(spark, shop_orders=R.ORDERS + [R.ORDERS[0], (9, None, None, None, None,
+                                                               None, None, None)])
+    root = os.path.join(scratch_dir, "reports")
+    out = {r["report"]: r["row_count"] for r in suite.run_report_suite(shop, root).collect()}
+    assert set(out) == set(suite.REPORTS) and None not in out.values()
+    for name, analysis in suite.REPORTS.items():
+        stored = store.read_table(spark, root, name)
+        assert normalise(stored.collect()) == normalise(analysis(shop).collect()), name
