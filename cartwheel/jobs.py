@@ -171,6 +171,10 @@ def country_payment_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return customers.country_payment_revenue(_shop(spark, folder))
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.cohort_retention(_shop(spark, folder))
+
+
 # Lines, items and categories
 def top_products_delivered(spark: SparkSession, folder: str) -> DataFrame:
     return products.top_products_delivered(_shop(spark, folder))

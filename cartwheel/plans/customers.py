@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cartwheel import Shop
 from cartwheel.functions import (
-    as_double, days_between, mean, month_start, ntz_literal, ratio, spend_segment,
+    as_double, days_between, mean, month_start, months_between, ntz_literal, ratio,
+    spend_segment,
 )
 from cartwheel.operators.ranking import first_rows, top_k
 from cartwheel.plans.rollups import buyer_rollup, orders_per_user
@@ -476,3 +477,45 @@ LEFT JOIN (SELECT user_id, count(*) AS num_orders, sum(total_amount) AS spend,
                   min(order_date) AS first_order_date, max(order_date) AS last_order_date
            FROM shop_orders GROUP BY user_id) s ON s.user_id = a.user_id
 """
+
+
+def cohort_retention(shop: Shop) -> DataFrame:
+    """Per signup month and months since signup: the cohort's accounts, how
+    many of them ordered in that month, and that share in percent.
+
+    Accounts and order activity are each reduced to distinct (account, month)
+    before the join, so the join moves at most one row per buyer and month."""
+    accounts = (shop.users.where(F.col("signup_date").isNotNull())
+                .select("user_id", month_start("signup_date").alias("signup_month")).distinct())
+    active = (shop.orders.where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
+              .select("user_id", month_start("order_date").alias("order_month")).distinct())
+    sizes = accounts.groupBy("signup_month").agg(F.count_distinct("user_id").alias("cohort_size"))
+    offsets = (accounts.join(active, "user_id")
+               .withColumn("months_since_signup",
+                           months_between("signup_month", "order_month"))
+               .where(F.col("months_since_signup") >= 0)
+               .groupBy("signup_month", "months_since_signup")
+               .agg(F.count_distinct("user_id").alias("active_accounts")))
+    return (offsets.join(sizes, "signup_month")
+            .select("signup_month", "months_since_signup", "cohort_size", "active_accounts",
+                    ratio(F.col("active_accounts") * 100, "cohort_size").alias("retention_pct"))
+            .orderBy("signup_month", "months_since_signup"))
+
+
+COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, date_trunc('month', signup_date)::TIMESTAMP AS signup_month
+           FROM shop_users WHERE signup_date IS NOT NULL),
+o AS (SELECT DISTINCT user_id, date_trunc('month', order_date)::TIMESTAMP AS order_month
+      FROM shop_orders WHERE user_id IS NOT NULL AND order_date IS NOT NULL),
+sizes AS (SELECT signup_month, count(DISTINCT user_id) AS cohort_size FROM a GROUP BY 1),
+act AS (SELECT a.signup_month,
+               ((year(o.order_month) - year(a.signup_month)) * 12
+                + month(o.order_month) - month(a.signup_month))::BIGINT AS months_since_signup,
+               count(DISTINCT a.user_id) AS active_accounts
+        FROM a JOIN o ON o.user_id = a.user_id GROUP BY 1, 2)
+SELECT act.signup_month, act.months_since_signup, sizes.cohort_size, act.active_accounts,
+       (act.active_accounts * 100)::DOUBLE / sizes.cohort_size AS retention_pct
+FROM act JOIN sizes ON sizes.signup_month = act.signup_month
+WHERE act.months_since_signup >= 0
+ORDER BY 1, 2
+"""

@@ -67,6 +67,7 @@ REPORTS: dict[str, Callable[[Shop], DataFrame]] = {
     "monthly_revenue_aov": orders.monthly_revenue_aov,
     "top_users_with_orders": customers.top_users_with_orders,
     "top_spend_segments": customers.top_spend_segments,
+    "cohort_retention": customers.cohort_retention,
 }
 
 

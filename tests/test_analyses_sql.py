@@ -47,6 +47,7 @@ CASES = [
     (jobs.arpu_by_country, customers.ARPU_BY_COUNTRY_SQL),
     (jobs.top_spend_decile, customers.TOP_SPEND_DECILE_SQL),
     (jobs.country_payment_revenue, customers.COUNTRY_PAYMENT_REVENUE_SQL),
+    (jobs.cohort_retention, customers.COHORT_RETENTION_SQL),
     (jobs.top_products_delivered, products.TOP_PRODUCTS_DELIVERED_SQL),
     (jobs.category_share_delivered, products.CATEGORY_SHARE_DELIVERED_SQL),
     (jobs.discount_by_category, products.DISCOUNT_BY_CATEGORY_SQL),
