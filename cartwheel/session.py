@@ -32,14 +32,14 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs keep checkpoints, stream state and stored tables under it, so that a
-    lost executor or a restarted driver finds them again. When the setting is
-    missing (a laptop or a test run) a fresh local folder is made and set.
+    lost executor or a restarted driver finds them again. When nothing is
+    configured (a laptop or a test run) a fresh local folder becomes the
+    context's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="cartwheel-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
