@@ -17,15 +17,50 @@ from cartwheel.operators.ranking import top_k
 asc = F.asc_nulls_last
 
 
+def _best_pairs(baskets: DataFrame, n: int, min_orders: int) -> DataFrame:
+    """The best ``n`` pairs among items on at least ``min_orders`` orders."""
+    freq = baskets.groupBy("product_id").agg(F.count("*").alias("f"))
+    if min_orders > 1:
+        kept = freq.where(F.col("f") >= min_orders).select("product_id")
+        baskets = baskets.join(kept, "product_id", "left_semi")
+    return top_k(pair_counts(baskets), n, F.desc("orders_together"), "a", "b")
+
+
+def top_pairs(baskets: DataFrame, n: int, candidate_items: int = 1000) -> DataFrame:
+    """The ``n`` item pairs sharing the most orders (ties by ids), exactly.
+
+    A pair shares at most as many orders as either item is on. So pairs are
+    first counted only among the ``candidate_items`` items on the most orders;
+    if the n-th pair found shares at least as many orders as the least of
+    those items is on, no pair involving another item can reach it and the
+    answer is exact. Otherwise that n-th count is a lower bound of the true
+    one, and a second pass over items on at least that many orders is exact.
+    On catalogues where popularity is skewed the long tail of items, and the
+    pairs it would emit, is skipped.
+    """
+    freq = baskets.groupBy("product_id").agg(F.count("*").alias("f"))
+    edge = top_k(freq, candidate_items, F.desc("f")).agg(F.min("f"), F.count("*")).first()
+    if edge[1] < candidate_items:
+        return _best_pairs(baskets, n, 1)
+    threshold = int(edge[0])
+    first = _best_pairs(baskets, n, threshold).checkpoint(eager=True)
+    found = first.orderBy(F.desc("orders_together")).select("orders_together").collect()
+    if len(found) == n and found[-1][0] >= threshold:
+        return first
+    bound = int(found[-1][0]) if len(found) == n else 1
+    return _best_pairs(baskets, n, max(1, bound))
+
+
 def bought_together(shop: Shop, n: int = 20) -> DataFrame:
     """The ``n`` item pairs that share the most orders, by item name.
 
-    Pair counts are computed on ids over items known to the catalogue; the
-    best ``n`` pairs are chosen before names are attached, since repeated
-    catalogue rows only repeat a pair's row and never reorder pairs."""
+    Pair counts are computed on ids over items known to the catalogue
+    (:func:`top_pairs`); the best ``n`` pairs are chosen before names are
+    attached, since repeated catalogue rows only repeat a pair's row and never
+    reorder pairs."""
     known = shop.products.select("product_id").distinct()
     baskets = basket_lines(shop.items).join(known, "product_id", "left_semi")
-    best = top_k(pair_counts(baskets), n, F.desc("orders_together"), "a", "b")
+    best = top_pairs(baskets, n)
     names = shop.products.select("product_id", "product_name")
     named = (best.join(names.toDF("a", "product_a"), "a")
              .join(names.toDF("b", "product_b"), "b"))

@@ -193,3 +193,15 @@ def test_rfm_clusters_recover_planted_groups(spark):
     assert purity == 1.0
     labels = {groups[r["user_id"]]: r["segment"] for r in out}
     assert labels[0] == "Champions"
+
+
+@pytest.mark.parametrize("candidates", [1, 2, 5, 50, 100000])
+def test_pruned_top_pairs_equal_full_count(spark, candidates):
+    from cartwheel.operators.baskets import basket_lines, pair_counts
+    from cartwheel.operators.ranking import top_k
+    b = basket_lines(Shop.read(spark, data_dir("odd")).items)
+    full = [tuple(r) for r in top_k(pair_counts(b), 20, F.desc("orders_together"), "a",
+                                    "b").collect()]
+    got = [tuple(r) for r in baskets.top_pairs(b, 20, candidates)
+           .orderBy(F.desc("orders_together"), "a", "b").collect()]
+    assert got == full
