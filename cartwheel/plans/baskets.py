@@ -117,7 +117,11 @@ def copurchase_components(shop: Shop, min_shared: int = 2) -> DataFrame:
     """Communities of items bought together: items are linked when at least
     ``min_shared`` orders hold both, and a community is a connected set of
     linked items, named by its smallest id."""
-    links = (pair_counts(basket_lines(shop.items))
+    lines = basket_lines(shop.items)
+    # An item on fewer than min_shared orders cannot share that many with any other.
+    enough = (lines.groupBy("product_id").agg(F.count("*").alias("f"))
+              .where(F.col("f") >= min_shared).select("product_id"))
+    links = (pair_counts(lines.join(enough, "product_id", "left_semi"))
              .where(F.col("orders_together") >= min_shared)
              .select(F.col("a").alias("u"), F.col("b").alias("v")))
     comp = connected_components(links)
