@@ -11,3 +11,35 @@ def test_fresh_folders_live_under_the_checkpoint_root(spark):
     a, b = fresh_folder(spark, "job"), fresh_folder(spark, "job")
     assert a != b and a.startswith(root) and b.startswith(root)
     assert spark.sparkContext.getCheckpointDir() is not None
+
+
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Context:
+    def __init__(self):
+        self.dir = None
+
+    def getCheckpointDir(self):
+        return self.dir
+
+    def setCheckpointDir(self, path):
+        self.dir = path
+
+
+class _Session:
+    """A stand-in session with no checkpoint folder configured."""
+
+    def __init__(self):
+        self.conf = _Conf()
+        self.sparkContext = _Context()
+
+
+def test_unset_checkpoint_folder_gets_a_fresh_one_once():
+    session = _Session()
+    root = shared_root(session)
+    assert root and session.sparkContext.getCheckpointDir() == root
+    session.sparkContext.dir = root + "/abc"
+    assert shared_root(session) == (root + "/abc").rstrip("/")
