@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.llm.joins import without
 from cartwheel.llm.text import map_batches
 from cartwheel.session import shared_root
 
@@ -81,5 +82,4 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest", fan_in: int = 16)
 
 def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """``docs`` without the rows that ``exact_duplicates`` does not keep."""
-    dropped = exact_duplicates(docs, keep).where("NOT kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
+    return without(docs, exact_duplicates(docs, keep))

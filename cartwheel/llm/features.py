@@ -21,6 +21,8 @@ from cartwheel.llm.text import _BYTE, _tables, map_batches, mix, seeds, slices,
 BUCKETS = 1 << 22
 #: Labelled documents that a model is fitted on.
 SAMPLE_ROWS = 8000
+#: z-score from which a feature counts; among 100,000 features, chance yields a few.
+SURE = 4
 _U = np.uint64
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -66,8 +68,8 @@ class Counts:
         return np.ones(len(self.row))
 
     def share(self) -> np.ndarray:
-        """Square root of the part of the words that have the feature."""
-        return np.sqrt(self.count / self.words[self.row])
+        """Square root of the percentage of the words that have the feature."""
+        return np.sqrt(100 * self.count / self.words[self.row])
 
 
 def counts(texts: pa.Array, chosen: np.ndarray | None = None) -> Iterator[Counts]:
@@ -114,8 +116,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
         none = np.zeros(0, np.int64)
         return Counts(none, none, none, none), none
     lengths = flat("feature").value_lengths().to_numpy(zero_copy_only=False)
-    return Counts(np.repeat(np.arange(len(got)), lengths), flat("feature").flatten().to_numpy().astype(np.int64),
-                  flat("count").flatten().to_numpy().astype(np.float64),
+    return Counts(np.repeat(np.arange(len(got), dtype=np.int32), lengths), flat("feature").flatten().to_numpy(),
+                  flat("count").flatten().to_numpy(),
                   got.column("words").to_numpy()), got.column("label").to_numpy()
 
 
@@ -123,12 +125,12 @@ def associated(sample: Counts, target: np.ndarray, most: int, least_rows: int =
     """At most ``most`` features whose presence goes most surely with ``target``
     (high or low), by the z-score of its mean over the documents that have them."""
     rows = np.bincount(sample.feature, minlength=BUCKETS)
-    total = np.bincount(sample.feature, weights=target[sample.row], minlength=BUCKETS)
-    spread = target.std() or 1.0
-    z = np.abs(total - rows * target.mean()) / (spread * np.sqrt(np.maximum(rows, 1)))
-    z[rows < least_rows] = 0
+    common = np.flatnonzero(rows >= least_rows)
+    rows = rows[common]
+    total = np.bincount(sample.feature, weights=target[sample.row], minlength=BUCKETS)[common]
+    z = np.abs(total - rows * target.mean()) / ((target.std() or 1.0) * np.sqrt(rows))
     best = np.argsort(-z, kind="stable")[:most]
-    return np.sort(best[z[best] > 2])
+    return np.sort(common[best[z[best] > SURE]])
 
 
 def columns(features: np.ndarray) -> np.ndarray:

@@ -36,13 +36,15 @@ def fit(sample: Counts, grades: np.ndarray, penalty: float = 1e-4) -> GradeModel
     """Maximum likelihood with an L2 ``penalty``. Grades run from 0; without
     ratings there are no thresholds, and with one grade all texts get it."""
     top = int(grades.max()) if len(grades) else 0
-    chosen = associated(sample, grades.astype(np.float64), FEATURES) if top else np.zeros(0, np.int64)
+    if not top:
+        return GradeModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
+    # For each threshold by itself: a middle grade's words don't go with the mean grade.
+    chosen = np.unique(np.concatenate([associated(sample, (grades >= k).astype(np.float64), FEATURES // top)
+                                       for k in range(1, top + 1)]))
     place = columns(chosen)[sample.feature].astype(np.int64)
     row, col = sample.row[place >= 0], place[place >= 0]
     value = sample.share()[place >= 0]
     n = len(chosen)
-    if not top:
-        return GradeModel(chosen, np.zeros(0), np.zeros(0))
     below = np.array([(np.sum(grades <= k) + 0.5) / (len(grades) + 1) for k in range(top)])
 
     def cuts(x: np.ndarray) -> np.ndarray:

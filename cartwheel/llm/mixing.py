@@ -11,7 +11,7 @@ is partitioned.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from cartwheel.llm.text import count_words, map_batches, mix, seeds, slices, word_spans
+from cartwheel.llm.text import count_words, mix, seeds, slices, word_spans
 
 SHARD_ROWS = 4000
 ADDED = (StructType().add("source_size", LongType()).add("target", DoubleType()).add("copies", LongType())
@@ -79,11 +79,16 @@ def mixture(docs: DataFrame, weights: Sequence[float], total: float = 1.5, most:
     its words, ``most`` being a whole number. The totals of all sources, one row
     each, pass through the driver. Repeated rows count as rows of their own.
     """
+    return _deal(docs, weights, total, most, block, seed, StructType([*docs.schema.fields, *ADDED.fields]), None)
+
+
+def _deal(docs: DataFrame, weights: Sequence[float], total: float, most: float, block: int, seed: int,
+          schema: StructType, finish: Callable[[pa.Table], pa.Table] | None) -> DataFrame:
+    """``mixture`` with ``finish`` applied to each shard, where its rows are at hand."""
     totals = docs.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     sizes = {r["source"]: r["size"] for r in totals}
     goal = targets(sizes, weights, total, most)
     shards = max(1, -(-sum(r["n"] for r in totals) // SHARD_ROWS))
-    schema = StructType([*docs.schema.fields, *ADDED.fields])
     rank = {s: i for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
 
     def fill(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
@@ -106,7 +111,7 @@ def mixture(docs: DataFrame, weights: Sequence[float], total: float = 1.5, most:
                 continue
             quota = min(quota, int(most) * -(-int(ends[-1]) // block))
             whole, chosen = _take(size[mine], quota, block, seed + 1_000_003 * key[0].as_py() + s)
-            copies[mine] = whole
+            copies[mine] = np.where(size[mine] > 0, whole, 0)
             taken[mine] = whole * size[mine]
             edges = np.flatnonzero(np.diff(np.concatenate(([0], chosen, [0]))))
             for a, b in (edges.reshape(-1, 2) * block).tolist():
@@ -119,7 +124,8 @@ def mixture(docs: DataFrame, weights: Sequence[float], total: float = 1.5, most:
                         taken[mine[i]] += hi - lo
         new = {"source_size": [sizes[s] for s in names], "target": [goal[s] for s in names],
                "copies": copies, "ranges": pa.array(ranges, pa.list_(pa.int64())), "taken": taken}
-        return pa.table({n: new[n] if n in new else rows.column(n) for n in schema.names})
+        out = pa.table({n: new[n] if n in new else rows.column(n) for n in [*rows.column_names, *new]})
+        return finish(out) if finish else out
 
     dealt = docs.withColumn("_shard", F.expr(f"pmod(xxhash64(doc_id, size), {shards})"))
     return dealt.groupBy("_shard").applyInArrow(fill, schema)
@@ -133,15 +139,14 @@ def mix_documents(docs: DataFrame, weights: Sequence[float], total: float = 1.5,
     left out. A column ``n_chars`` is counted anew. Documents without words add
     nothing and are left out.
     """
-    clash = [c for c in ("size", *ADDED.names) if c in docs.columns]
-    extra = {c: f"_own_{c}" for c in clash}
-    mixed = mixture(docs.withColumnsRenamed(extra).withColumn("size", count_words(F.col("text"))),
-                    weights, total, most)
+    extra = {c: f"_own_{c}" for c in ("size", *ADDED.names) if c in docs.columns}
+    sized = docs.withColumnsRenamed(extra).withColumn("size", count_words(F.col("text")))
+    schema = StructType([f for f in sized.schema.fields if f.name != "size"])
 
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def cut(rows: pa.Table) -> pa.Table:
         row, texts = [], []
-        values = pc.fill_null(batch.column("text").cast(pa.large_string()), "")
-        copies, ranges = (batch.column(c).to_pylist() for c in ("copies", "ranges"))
+        values = pc.fill_null(rows.column("text").combine_chunks().cast(pa.large_string()), "")
+        copies, ranges = (rows.column(c).to_pylist() for c in ("copies", "ranges"))
         for first, offsets, data in slices(values):
             words, start, end = word_spans(offsets, data)
             begin = np.searchsorted(words, np.arange(len(offsets) - 1))
@@ -154,10 +159,10 @@ def mix_documents(docs: DataFrame, weights: Sequence[float], total: float = 1.5,
                                           for a, b in zip(pairs[::2], pairs[1::2])))
                 row += [first + i] * len(out)
                 texts += out
-        kept = batch.take(pa.array(row, pa.int64()))
-        return kept.set_column(kept.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()).cast(pa.string()))
+        kept = rows.select(schema.names).take(pa.array(row, pa.int64()))
+        return kept.set_column(schema.names.index("text"), "text", pa.array(texts, pa.binary()).cast(pa.string()))
 
-    out = map_batches(mixed, cut, mixed.schema)
+    out = _deal(sized, weights, total, most, 64, 17, schema, cut)
     out = out.select(*(F.col(extra.get(c, c)).alias(c) for c in docs.columns))
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else out

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.llm.joins import sized, without
 from cartwheel.llm.text import map_batches, mix, seeds, shingle_sets
 from cartwheel.operators.graph import connected_components
 from cartwheel.session import shared_root
@@ -28,8 +29,6 @@ TREES, DEPTHS, VALUES = 24, (4, 6), 128
 REGION = 16
 #: Sets in a block of a crowd, and shingles compared at a time.
 BLOCK, COLUMNS = 256, 4096
-#: Ids up to which they are broadcast to the documents (about 50 MB).
-BROADCAST_ROWS = 2_000_000
 
 _LOW, _HIGH = (seeds(VALUES, s).astype(np.uint32) for s in (3, 4))
 _ORDERS = np.argsort(mix(np.arange(TREES * VALUES, dtype=np.uint64)).reshape(TREES, VALUES), axis=1)[:, :max(DEPTHS)]
@@ -162,15 +161,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")) \
         .union(crowds.select("vertex")).distinct().checkpoint()
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
 
     def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [s.view(np.int64) for s in shingle_sets(batch.column("text"), words)]
         return pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int64()))],
                                           ["id", "shingles"])
 
-    chosen = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi")
+    chosen = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(sized(wanted), "id", "left_semi")
     full_sets = map_batches(chosen, shingles, "id long, shingles array<long>").checkpoint()
     a, b = (full_sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -190,5 +187,4 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates."""
-    dropped = near_duplicates(docs, words, percent).where("NOT kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
+    return without(docs, near_duplicates(docs, words, percent))

@@ -16,11 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
+from cartwheel.llm.joins import sized
 from cartwheel.session import shared_root
 
-#: Rows of (partition, key) up to which their totals are broadcast (about 50 MB).
-BROADCAST_ROWS = 1_000_000
-
 
 def running_totals(rows: DataFrame, key: str, weight: str) -> DataFrame:
     """``rows`` with ``before``: the sum of ``weight`` over the earlier rows that
@@ -56,8 +54,6 @@ def running_totals(rows: DataFrame, key: str, weight: str) -> DataFrame:
                .agg(F.sum(weight).alias("_sum"))
                .select("_at", "_key", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
                .checkpoint())
-    if offsets.count() <= BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
-    return (local.join(offsets, (F.col("_part") == F.col("_at")) & F.col(key).eqNullSafe(F.col("_key")))
+    return (local.join(sized(offsets), (F.col("_part") == F.col("_at")) & F.col(key).eqNullSafe(F.col("_key")))
             .withColumn("before", F.col("_before") + F.col("_offset"))
             .drop("_part", "_before", "_at", "_key", "_offset"))

@@ -13,11 +13,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.llm.joins import sized
 from cartwheel.llm.text import BREAKS, words
 
 BUCKETS = 10_000
-#: Trusted ids up to which they are broadcast to the documents (about 50 MB).
-BROADCAST_ROWS = 2_000_000
 SYMBOLS = "#*$%&|<>"
 WHITE = " \t\n\x0b\x0c\r"
 
@@ -43,9 +42,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, prior: float = 5.0) -> list[
     words to be expected stays near 0. Without trusted words all ratios are 0.
     """
     ids = trusted.select(F.col("doc_id").alias("_id")).where("_id IS NOT NULL").distinct()
-    if ids.count() <= BROADCAST_ROWS:
-        ids = F.broadcast(ids)
-    marked = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("_id"), "left") \
+    marked = docs.select("doc_id", "text").join(sized(ids), F.col("doc_id") == F.col("_id"), "left") \
         .withColumn("good", F.col("_id").isNotNull().cast("long"))
     counts = (_hashed(marked, "good").select("good", F.explode(_buckets(F.col("h"))).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("n"), F.sum("good").alias("good")).collect())

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SLICE = 1 << 20
+SLICE = 1 << 18
 WORD = r"[^\x20\x09-\x0D]+"
 BREAKS = r"[\x20\x09-\x0D]+"
 _IS_BREAK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -129,4 +129,5 @@ def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch |
         for batch in batches:
             if (out := step(batch)) is not None:
                 yield out
+        pa.default_memory_pool().release_unused()  # the worker lives on beside other tasks
     return df.mapInArrow(run, schema)

@@ -18,7 +18,7 @@ class WordTokens(dict):
     """Ids of `` word`` (with its leading space) as bytes of 16-bit integers,
     filled on demand and emptied when it holds ``LIMIT`` words."""
 
-    LIMIT = 400_000
+    LIMIT = 200_000
 
     def __init__(self, ranks: bytes):
         super().__init__()
