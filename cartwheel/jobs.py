@@ -280,69 +280,86 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_foreign_keys(_shop(spark, folder))
 
 
-def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate and load the tables of ``folder`` into a new warehouse folder
-    under the session's shared root."""
+# Jobs that store tables take the folder to store them in, so that later jobs
+# find them there and a rerun replaces them. Without one they use a new folder
+# under the session's shared root.
+def load_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Validate and load the tables of ``folder`` into the warehouse at ``root``."""
     return load.load_warehouse(load.read_declared(spark, folder),
-                               fresh_folder(spark, "warehouse"))
+                               root or fresh_folder(spark, "warehouse"))
 
 
-def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
+def customer_summary(
+        spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build and store the account summary table; returns the stored rows."""
     df = customers.customer_summary(_shop(spark, folder))
-    return store.store_table(df, fresh_folder(spark, "tables"), "customer_summary")[0]
+    return store.store_table(df, root or fresh_folder(spark, "tables"), "customer_summary")[0]
 
 
-def enriched_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+def enriched_order_lines(
+        spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build and store the wide sales table; returns the stored rows."""
     df = products.enriched_lines(_shop(spark, folder))
-    return store.store_table(df, fresh_folder(spark, "tables"), "enriched_order_lines")[0]
+    return store.store_table(df, root or fresh_folder(spark, "tables"), "enriched_order_lines")[0]
 
 
-def run_report_suite(spark: SparkSession, folder: str) -> DataFrame:
+def run_report_suite(
+        spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Run and store every report; returns report and row_count."""
-    return suite.run_report_suite(_shop(spark, folder), fresh_folder(spark, "reports"))
+    return suite.run_report_suite(_shop(spark, folder), root or fresh_folder(spark, "reports"))
 
 
-def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+def csv_export(
+        spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Export the accounts as CSV to a new folder and read them back typed."""
-    target = fresh_folder(spark, "csv-export")
+    target = root or fresh_folder(spark, "csv-export")
     csv.csv_export(_shop(spark, folder).users, target)
     return csv.csv_read(spark, target, S.SCHEMAS[S.USERS])
 
 
 # Streams: the folder is the landing folder; the result table and the
 # checkpoint live in a new folder under the session's shared root.
-def stream_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    work = fresh_folder(spark, "stream-orders")
+def stream_order_upsert(
+        spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    work = root or fresh_folder(spark, "stream-orders")
     stream_orders.upsert_orders(spark, folder, f"{work}/table", f"{work}/checkpoint")
     return stream_orders.read_orders_table(spark, f"{work}/table")
 
 
-def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    work = fresh_folder(spark, "stream-daily")
+def stream_daily_revenue(
+        spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    work = root or fresh_folder(spark, "stream-daily")
     stream_orders.daily_revenue_stream(spark, folder, f"{work}/table", f"{work}/checkpoint")
     return stream_orders.read_daily_revenue(spark, f"{work}/table")
 
 
-def stream_payment_outcomes_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    work = fresh_folder(spark, "stream-payments")
+def stream_payment_outcomes_hourly(
+        spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    work = root or fresh_folder(spark, "stream-payments")
     stream_payments.hourly_payment_outcomes_stream(spark, folder, f"{work}/table",
                                                    f"{work}/checkpoint")
     return stream_payments.read_hourly_payment_outcomes(spark, f"{work}/table")
 
 
-# Synthetic data, sized like the tables of the folder.
+# Synthetic data, sized like the tables of the folder, with their places and categories.
 def _sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return load.row_counts(_shop(spark, folder))
 
 
+def _places(spark: SparkSession, folder: str) -> synthetic.Groups:
+    return synthetic.groups(_shop(spark, folder).users, "country", "city")
+
+
+def _categories(spark: SparkSession, folder: str) -> synthetic.Groups:
+    return synthetic.groups(_shop(spark, folder).products, "category", "subcategory")
+
+
 def gen_users(spark: SparkSession, folder: str) -> DataFrame:
-    return synthetic.gen_users(spark, _sizes(spark, folder)[S.USERS])
+    return synthetic.gen_users(spark, _places(spark, folder), _sizes(spark, folder)[S.USERS])
 
 
 def gen_products(spark: SparkSession, folder: str) -> DataFrame:
-    return synthetic.gen_products(spark, _sizes(spark, folder)[S.PRODUCTS])
+    return synthetic.gen_products(spark, _categories(spark, folder), _sizes(spark, folder)[S.PRODUCTS])
 
 
 def gen_order_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,7 +370,7 @@ def gen_order_items(spark: SparkSession, folder: str) -> DataFrame:
 def gen_orders(spark: SparkSession, folder: str) -> DataFrame:
     n = _sizes(spark, folder)
     items = synthetic.gen_order_items(spark, n[S.ORDERS], n[S.PRODUCTS])
-    return synthetic.gen_orders(spark, items, n[S.ORDERS], n[S.USERS])
+    return synthetic.gen_orders(spark, items, _places(spark, folder), n[S.ORDERS], n[S.USERS])
 
 
 def derive_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,7 +383,7 @@ def generate_shop_data(spark: SparkSession, folder: str) -> DataFrame:
     as CSV into a new folder; returns table_name and row_count read back."""
     n = _sizes(spark, folder)
     target = fresh_folder(spark, "synthetic-shop")
-    tables = synthetic.generate_shop(spark, n[S.USERS], n[S.PRODUCTS], n[S.ORDERS])
+    tables = synthetic.generate_shop(spark, _places(spark, folder), _categories(spark, folder), n[S.USERS], n[S.PRODUCTS], n[S.ORDERS])
     counts = []
     for t, df in tables.items():
         csv.csv_export(df, f"{target}/{t}")

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.session import checkpointed
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -32,20 +34,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and two hash sums of a set of edges: equal for equal sets only, but
+    for a chance of about 1 in 10**38."""
+    total = lambda *salt: F.sum(F.xxhash64("u", "v", *salt).cast("decimal(38,0)"))
+    return tuple(edges.agg(F.count("*"), total(), total(F.lit(1))).first())
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``vertex`` and ``component`` (the smallest vertex of its component)
     for every vertex on at least one edge. ``edges`` has columns u and v of
     one orderable type; direction and repeats do not matter."""
     current = (edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-               .where(F.col("u") != F.col("v")).distinct().checkpoint(eager=True))
-    size = current.count()
+               .where(F.col("u") != F.col("v")).distinct())
+    current = checkpointed(current)
+    state = _fingerprint(current)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        nxt_size = nxt.count()
-        # Both are sets of edges: equal sizes and nothing new means equal.
-        same = nxt_size == size and nxt.exceptAll(current).limit(1).count() == 0
-        current, size = nxt, nxt_size
-        if same:
+        current = checkpointed(_small_star(_large_star(current)))
+        before, state = state, _fingerprint(current)
+        if state == before:
             break
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")

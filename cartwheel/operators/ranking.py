@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many rows a top-k keeps its candidates in each task's memory
-# (Spark's TakeOrderedAndProject); beyond it the distributed path is used.
-IN_MEMORY_TOP_K = 100_000
+from cartwheel.session import checkpointed
 
 _LOCAL_BITS = 33  # monotonically_increasing_id: partition id above bit 33
 
@@ -24,9 +22,8 @@ def top_k(df: DataFrame, n: int, *order: Column | str) -> DataFrame:
 def first_rows(df: DataFrame, n: int, *order: Column | str) -> DataFrame:
     """The first ``n`` rows of ``df`` in ``order``, for any ``n``.
 
-    Small ``n`` goes through :func:`top_k`. Large ``n`` (a tenth of all
-    accounts, say) would overload the single merging task, so the rows are
-    range-partitioned and sorted across the cluster, checkpointed (the counts
+    A large ``n`` (a tenth of all accounts, say) would overload the single
+    merging task of :func:`top_k`, so the rows are range-partitioned and sorted across the cluster, checkpointed (the counts
     and the cut must see the same rows), counted per partition, and every
     partition keeps the rows whose global position is below ``n``. Only one
     count per partition reaches the driver. ``order`` should be a total order
@@ -34,11 +31,7 @@ def first_rows(df: DataFrame, n: int, *order: Column | str) -> DataFrame:
     """
     if n <= 0:
         return df.limit(0)
-    if n <= IN_MEMORY_TOP_K:
-        return top_k(df, n, *order)
-    numbered = (df.orderBy(*order)
-                .withColumn("_row_id", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    numbered = checkpointed(df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()))
     part = F.shiftright("_row_id", _LOCAL_BITS)
     local = F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = sorted((r["p"], r["c"]) for r in

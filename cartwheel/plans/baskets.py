@@ -13,42 +13,31 @@ from cartwheel import Shop
 from cartwheel.operators.baskets import basket_lines, pair_counts
 from cartwheel.operators.graph import connected_components
 from cartwheel.operators.ranking import top_k
+from cartwheel.operators.sizing import sized
+from cartwheel.session import checkpointed
 
 asc = F.asc_nulls_last
 
 
-def _best_pairs(baskets: DataFrame, n: int, min_orders: int) -> DataFrame:
-    """The best ``n`` pairs among items on at least ``min_orders`` orders."""
-    freq = baskets.groupBy("product_id").agg(F.count("*").alias("f"))
-    if min_orders > 1:
-        kept = freq.where(F.col("f") >= min_orders).select("product_id")
-        baskets = baskets.join(kept, "product_id", "left_semi")
-    return top_k(pair_counts(baskets), n, F.desc("orders_together"), "a", "b")
+def top_pairs(lines: DataFrame, items: DataFrame, n: int, first_items: int = 1000) -> DataFrame:
+    """The ``n`` pairs of ``items`` (column product_id) that share the most
+    orders, ties by ids, exactly.
 
+    A pair shares at most as many orders as either item is on. Pairs among the
+    ``first_items`` most-ordered items give a lower bound for the n-th best
+    pair; then pairs are counted among all items on at least that many orders.
+    The long tail of items, and the pairs it would make, is never paired. Lines
+    are counted per item before anything is joined to them by item.
+    """
+    freq = checkpointed(lines.groupBy("product_id").agg(F.count("*").alias("f")).join(items, "product_id", "left_semi"))
 
-def top_pairs(baskets: DataFrame, n: int, candidate_items: int = 1000) -> DataFrame:
-    """The ``n`` item pairs sharing the most orders (ties by ids), exactly.
+    def best(among: DataFrame) -> DataFrame:
+        kept = lines.join(sized(among.select("product_id")), "product_id", "left_semi")
+        return top_k(pair_counts(kept), n, F.desc("orders_together"), "a", "b")
 
-    A pair shares at most as many orders as either item is on. So pairs are
-    first counted only among the ``candidate_items`` items on the most orders;
-    if the n-th pair found shares at least as many orders as the least of
-    those items is on, no pair involving another item can reach it and the
-    answer is exact. Otherwise that n-th count is a lower bound of the true
-    one, and a second pass over items on at least that many orders is exact.
-    On catalogues where popularity is skewed the long tail of items, and the
-    pairs it would emit, is skipped.
-    """
-    freq = baskets.groupBy("product_id").agg(F.count("*").alias("f"))
-    edge = top_k(freq, candidate_items, F.desc("f")).agg(F.min("f"), F.count("*")).first()
-    if edge[1] < candidate_items:
-        return _best_pairs(baskets, n, 1)
-    threshold = int(edge[0])
-    first = _best_pairs(baskets, n, threshold).checkpoint(eager=True)
-    found = first.orderBy(F.desc("orders_together")).select("orders_together").collect()
-    if len(found) == n and found[-1][0] >= threshold:
-        return first
-    bound = int(found[-1][0]) if len(found) == n else 1
-    return _best_pairs(baskets, n, max(1, bound))
+    found, least = best(top_k(freq, first_items, F.desc("f"), "product_id")) \
+        .agg(F.count("*"), F.min("orders_together")).first()
+    return best(freq.where(F.col("f") >= (least if found == n else 1)))
 
 
 def bought_together(shop: Shop, n: int = 20) -> DataFrame:
@@ -59,8 +48,7 @@ def bought_together(shop: Shop, n: int = 20) -> DataFrame:
     attached, since repeated catalogue rows only repeat a pair's row and never
     reorder pairs."""
     known = shop.products.select("product_id").distinct()
-    baskets = basket_lines(shop.items).join(known, "product_id", "left_semi")
-    best = top_pairs(baskets, n)
+    best = top_pairs(basket_lines(shop.items), known, n)
     names = shop.products.select("product_id", "product_name")
     named = (best.join(names.toDF("a", "product_a"), "a")
              .join(names.toDF("b", "product_b"), "b"))
@@ -95,11 +83,9 @@ def frequent_product_sets(shop: Shop, min_support: float = 0.002) -> DataFrame:
     pattern trees by item across the cluster; the support count is fixed
     exactly here and handed to it as a fraction safely inside its rounding.
     """
-    orders = shop.items.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    baskets = (orders.join(basket_lines(shop.items), "order_id", "left")
-               .groupBy("order_id")
-               .agg(F.collect_set("product_id").alias("items")))
-    m = orders.count()
+    baskets = checkpointed(shop.items.where(F.col("order_id").isNotNull()).groupBy("order_id")
+                           .agg(F.collect_set("product_id").alias("items")))
+    m = baskets.count()
     if m == 0:
         return shop.spark.createDataFrame([], "items array<bigint>, num_items int, "
                                               "num_orders bigint")

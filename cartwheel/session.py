@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and shuffle
 # partition counts at run time and splits skewed join partitions.
@@ -33,18 +33,27 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs keep checkpoints, stream state and stored tables under it, so that a
     lost executor or a restarted driver finds them again. When nothing is
-    configured (a laptop or a test run) a fresh local folder becomes the
-    context's checkpoint folder.
+    configured, a session on this machine alone gets a fresh local folder; a
+    cluster, whose machines would not share one, raises an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cartwheel-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, its lineage cut."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -71,6 +72,10 @@ REPORTS: dict[str, Callable[[Shop], DataFrame]] = {
 }
 
 
+#: Reports that run only when they are named.
+ON_REQUEST = {"cohort_retention"}
+
+
 def share_rollups(shop: Shop, root: str) -> Shop:
     """Store the per-buyer and per-order rollups once under ``root`` and
     return the shop with them attached: the reports that need them then read
@@ -85,15 +90,16 @@ def share_rollups(shop: Shop, root: str) -> Shop:
 
 def run_report_suite(shop: Shop, root: str, names: Iterable[str] | None = None,
                      parallel: int = 4) -> DataFrame:
-    """Run the named reports (all by default) over ``shop`` and store each as
+    """Run the named reports (by default all but those in ``ON_REQUEST``) over ``shop`` and store each as
     a table named after it under ``root``. Returns report and row_count; a
-    report that fails gets a null count and leaves the others stored.
+    report that fails gets a null count, its error is logged, and the others are
+    stored.
 
     Shared rollups are stored first (:func:`share_rollups`). Reports are
     submitted from ``parallel`` threads, so small reports share the cluster
     instead of waiting for one another.
     """
-    chosen = list(REPORTS) if names is None else list(names)
+    chosen = [n for n in REPORTS if n not in ON_REQUEST] if names is None else list(names)
     unknown = [n for n in chosen if n not in REPORTS]
     if unknown:
         raise KeyError(f"unknown reports: {unknown}")
@@ -103,6 +109,7 @@ def run_report_suite(shop: Shop, root: str, names: Iterable[str] | None = None,
         try:
             return name, store.store_table(REPORTS[name](shop), root, name)[1]
         except Exception:  # one failing report must not stop the batch
+            logging.getLogger(__name__).exception("report %s failed", name)
             return name, None
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

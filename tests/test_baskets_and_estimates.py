@@ -202,6 +202,6 @@ def test_pruned_top_pairs_equal_full_count(spark, candidates):
     b = basket_lines(Shop.read(spark, data_dir("odd")).items)
     full = [tuple(r) for r in top_k(pair_counts(b), 20, F.desc("orders_together"), "a",
                                     "b").collect()]
-    got = [tuple(r) for r in baskets.top_pairs(b, 20, candidates)
+    got = [tuple(r) for r in baskets.top_pairs(b, b.select("product_id").distinct(), 20, candidates)
            .orderBy(F.desc("orders_together"), "a", "b").collect()]
     assert got == full

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from cartwheel.session import fresh_folder, shared_root
 
 
@@ -19,8 +21,8 @@ class _Conf:
 
 
 class _Context:
-    def __init__(self):
-        self.dir = None
+    def __init__(self, master="local[2]"):
+        self.dir, self.master = None, master
 
     def getCheckpointDir(self):
         return self.dir
@@ -32,9 +34,9 @@ class _Context:
 class _Session:
     """A stand-in session with no checkpoint folder configured."""
 
-    def __init__(self):
+    def __init__(self, *master):
         self.conf = _Conf()
-        self.sparkContext = _Context()
+        self.sparkContext = _Context(*master)
 
 
 def test_unset_checkpoint_folder_gets_a_fresh_one_once():
@@ -43,3 +45,8 @@ def test_unset_checkpoint_folder_gets_a_fresh_one_once():
     assert root and session.sparkContext.getCheckpointDir() == root
     session.sparkContext.dir = root + "/abc"
     assert shared_root(session) == (root + "/abc").rstrip("/")
+
+
+def test_a_cluster_without_a_shared_folder_is_an_error():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(_Session("spark://host:7077"))

@@ -10,9 +10,27 @@ from cartwheel.plans.products import total_mismatches
 from cartwheel.sources import synthetic as G
 from cartwheel.warehouse.checks import check_foreign_keys, check_primary_keys
 
+# Invented places and goods.
+PLACES = {"Norland": ["Alba", "Brum"], "Southmark": ["Cinder", "Dale", "Elm"]}
+CATEGORIES = {"Garden": ["Pots", "Tools"], "Toys": ["Blocks"]}
+
+
+def test_groups_follow_the_most_frequent_spelling_and_place(spark):
+    rows = [("Norland", "Alba")] * 3 + [("norland", "Alba "), ("Southmark", "Alba"), ("Southmark", "Dale"), (None, "X")]
+    got = G.groups(spark.createDataFrame(rows, "country string, city string"), "country", "city")
+    assert got == {"Norland": ["Alba"], "Southmark": ["Dale"]}
+
+
+def test_an_order_stored_twice_is_paid_once_by_its_last_row(spark):
+    rows = "VALUES (1L, TIMESTAMP_NTZ'2024-01-01 00:00:00', 'pending', 5.00BD), " \
+        "(1L, TIMESTAMP_NTZ'2024-01-02 00:00:00', 'delivered', 7.00BD)"
+    orders = spark.sql(f"SELECT * FROM {rows} AS t(order_id, order_date, status, total_amount)").coalesce(1)
+    got = G.derive_payments(orders).collect()
+    assert [(r.order_id, r.payment_status, float(r.amount)) for r in got] == [(1, "paid", 7.0)]
+
 
 def test_generated_shop_is_key_clean_and_consistent(spark):
-    t = G.generate_shop(spark, n_users=300, n_products=200, n_orders=2000, seed=7)
+    t = G.generate_shop(spark, PLACES, CATEGORIES, n_users=300, n_products=200, n_orders=2000, seed=7)
     for name, df in t.items():
         assert df.schema.simpleString() == S.SCHEMAS[name].simpleString()
     shop = Shop(spark, None, dict(t))
@@ -30,12 +48,12 @@ def test_generated_shop_is_key_clean_and_consistent(spark):
 
 
 def test_users_are_valid_and_unique(spark):
-    u = G.gen_users(spark, 2000, seed=3)
+    u = G.gen_users(spark, PLACES, 2000, seed=3)
     assert u.select("user_id").distinct().count() == 2000
     assert u.agg(F.min("user_id"), F.max("user_id")).first() == (1, 2000)
     assert u.select("email").distinct().count() == 2000
     pairs = {(r[0], r[1]) for r in u.select("country", "city").distinct().collect()}
-    assert all(city in G.CITIES[country] for country, city in pairs)
+    assert all(city in PLACES[country] for country, city in pairs)
     opt = u.where("marketing_opt_in").count() / 2000
     assert 0.45 < opt < 0.55
     lo, hi = u.agg(F.min("signup_date"), F.max("signup_date")).first()
@@ -43,18 +61,18 @@ def test_users_are_valid_and_unique(spark):
 
 
 def test_rows_do_not_depend_on_table_size_or_layout(spark):
-    small = G.gen_products(spark, 100, seed=5).collect()
-    big = G.gen_products(spark, 400, seed=5).where("product_id <= 100").collect()
+    small = G.gen_products(spark, CATEGORIES, 100, seed=5).collect()
+    big = G.gen_products(spark, CATEGORIES, 400, seed=5).where("product_id <= 100").collect()
     assert sorted(small) == sorted(big)
-    again = G.gen_products(spark, 100, seed=5).repartition(7).collect()
+    again = G.gen_products(spark, CATEGORIES, 100, seed=5).repartition(7).collect()
     assert sorted(small) == sorted(again)
-    other = G.gen_products(spark, 100, seed=6).collect()
+    other = G.gen_products(spark, CATEGORIES, 100, seed=6).collect()
     assert sorted(small) != sorted(other)
 
 
 def test_status_weights_and_payment_rules(spark):
     items = G.gen_order_items(spark, 5000, 100, seed=11)
-    orders = G.gen_orders(spark, items, 5000, 100, seed=11)
+    orders = G.gen_orders(spark, items, PLACES, 5000, 100, seed=11)
     shares = {r[0]: r[1] / 5000 for r in orders.groupBy("status").count().collect()}
     for status, weight in G.STATUS_WEIGHTS:
         assert abs(shares[status] - weight / 100) < 0.03

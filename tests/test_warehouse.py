@@ -7,10 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel import jobs
 from cartwheel import schema as S
 from cartwheel.warehouse import checks, csv, load, store, suite
 from tests import shop_rows as R
-from tests.conftest import normalise
+from tests.conftest import data_dir, normalise
 
 
 def _report(df):
@@ -151,8 +152,20 @@ def test_report_suite_with_shared_rollups_equals_direct_reports(spark, scratch_d
     shop = R.shop(spark, shop_orders=R.ORDERS + [R.ORDERS[0], (9, None, None, None, None,
                                                                None, None, None)])
     root = os.path.join(scratch_dir, "reports")
-    out = {r["report"]: r["row_count"] for r in suite.run_report_suite(shop, root).collect()}
+    out = {r["report"]: r["row_count"] for r in suite.run_report_suite(shop, root, suite.REPORTS).collect()}
     assert set(out) == set(suite.REPORTS) and None not in out.values()
     for name, analysis in suite.REPORTS.items():
         stored = store.read_table(spark, root, name)
         assert normalise(stored.collect()) == normalise(analysis(shop).collect()), name
+
+
+def test_storing_jobs_replace_what_a_named_root_holds(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    for job, table in ((jobs.customer_summary, "customer_summary"),
+                       (jobs.enriched_order_lines, "enriched_order_lines")):
+        first = job(spark, folder, scratch_dir).count()
+        assert job(spark, folder, scratch_dir).count() == first
+        assert store.read_table(spark, scratch_dir, table).count() == first
+    days = jobs.stream_daily_revenue(spark, folder, f"{scratch_dir}/stream").collect()
+    again = jobs.stream_daily_revenue(spark, folder, f"{scratch_dir}/stream").collect()
+    assert sorted(again, key=str) == sorted(days, key=str)
