@@ -69,7 +69,7 @@ class Counts:
 
     def share(self) -> np.ndarray:
         """Square root of the percentage of the words that have the feature."""
-        return np.sqrt(100 * self.count / self.words[self.row])
+        return np.sqrt(100 * (self.count / self.words[self.row]))
 
 
 def counts(texts: pa.Array, chosen: np.ndarray | None = None) -> Iterator[Counts]:

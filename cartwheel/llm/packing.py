@@ -11,6 +11,7 @@ debts in it, and no task ever replays the schedule or holds a whole queue.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from cartwheel.llm.positions import running_totals
 from cartwheel.llm.text import map_batches
@@ -26,11 +28,10 @@ from cartwheel.llm.tokens import word_tokens
 END = b"\0\0"  # id 0 ends every document
 
 
-def tokenize(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """doc_id, source, ids (16-bit little-endian) and n_tokens of every
-    document, each closed by the id 0. A null text is empty."""
-    ranks = Path(ranks_file).read_bytes()
-
+def tokenizer(ranks: bytes, docs: StructType) -> tuple[Callable[[pa.RecordBatch], pa.RecordBatch], StructType]:
+    """A function from batches of documents to doc_id, source, ids (16-bit
+    little-endian, closed by the id 0) and n_tokens, and the schema of its
+    result. A null text is empty."""
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         encode = word_tokens(ranks).text
         ids = [encode(t.as_py() or "") + END for t in batch.column("text")]
@@ -39,9 +40,7 @@ def tokenize(docs: DataFrame, ranks_file: str) -> DataFrame:
              pa.array([len(x) // 2 for x in ids], pa.int64())],
             ["doc_id", "source", "ids", "n_tokens"])
 
-    return map_batches(docs.select("doc_id", "source", "text"), step,
-                       f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-                       f"source {docs.schema['source'].dataType.simpleString()}, ids binary, n_tokens long")
+    return step, StructType([docs["doc_id"], docs["source"]]).add("ids", BinaryType()).add("n_tokens", LongType())
 
 
 class Schedule:
@@ -91,7 +90,8 @@ def pack(docs: DataFrame, ranks_file: str, length: int = 1024, turn: int = 256,
     """
     if length % turn:
         raise ValueError("length must be a multiple of turn")
-    rows = running_totals(tokenize(docs, ranks_file), "source", "n_tokens")
+    rows = running_totals(docs.select("doc_id", "source", "text"), "source", "n_tokens",
+                          tokenizer(Path(ranks_file).read_bytes(), docs.schema))
     totals = sorted(rows.groupBy("source").agg(F.sum("n_tokens")).collect(),
                     key=lambda r: (r[0] is None, r[0]))
     sources = {r[0]: i for i, r in enumerate(totals)}

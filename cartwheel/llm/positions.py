@@ -7,7 +7,7 @@ partition and key then gives every partition the total that lies before it.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +20,25 @@ from cartwheel.operators.sizing import sized
 from cartwheel.session import shared_root
 
 
-def running_totals(rows: DataFrame, key: str, weight: str) -> DataFrame:
+def running_totals(rows: DataFrame, key: str, weight: str,
+                   step: tuple[Callable[[pa.RecordBatch], pa.RecordBatch], StructType] | None = None) -> DataFrame:
     """``rows`` with ``before``: the sum of ``weight`` over the earlier rows that
     have the same ``key`` (null is a key of its own).
 
     The order is that of the partitions and of the rows in them, fixed by a
     checkpoint, so the totals are gapless: each row's range starts where
-    another one ends. ``weight`` is a non-negative long without nulls.
+    another one ends. ``weight`` is a non-negative long without nulls. ``step``,
+    a function of a batch and the schema that it returns, is applied first, in
+    the same Python worker.
     """
     shared_root(rows.sparkSession)
-    schema = StructType([*rows.schema.fields]).add("_part", IntegerType()).add("_before", LongType())
+    prepare, schema = step or (lambda batch: batch, rows.schema)
+    schema = StructType([*schema.fields]).add("_part", IntegerType()).add("_before", LongType())
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict = defaultdict(int)
         part = TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in map(prepare, batches):
             codes = batch.column(key).dictionary_encode(null_encoding="encode")
             index = codes.indices.to_numpy(zero_copy_only=False)
             weights = batch.column(weight).to_numpy(zero_copy_only=False)
@@ -47,6 +51,7 @@ def running_totals(rows: DataFrame, key: str, weight: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(np.full(len(batch), part, np.int32)), pa.array(before)],
                 [*batch.schema.names, "_part", "_before"])
+        pa.default_memory_pool().release_unused()
 
     local = rows.mapInArrow(add_up, schema).checkpoint()
     earlier = Window.partitionBy("_key").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)

@@ -108,3 +108,10 @@ def test_message_passing_is_exact_on_a_chain():
     joint /= joint.sum()
     want = np.stack([joint.sum(axis=(1, 2)), joint.sum(axis=(0, 2)), joint.sum(axis=(0, 1))])
     assert np.allclose(beliefs(own, np.array([[0, 1], [1, 2]]), pair, rounds=60), want, atol=1e-6)
+
+
+def test_a_word_may_be_very_frequent(spark):
+    junk = [(1000 + i, "BUY!! " * 2000 + prose(i, 30), 0) for i in range(60)]
+    docs = _judged(spark).where("kind > 0").union(spark.createDataFrame(junk, "doc_id long, text string, kind int"))
+    kept = select_by_grade(docs, docs.selectExpr("doc_id", "kind AS label"))
+    assert {r.kind for r in kept.collect()} == {1, 2}
