@@ -386,8 +386,8 @@ def generate_shop_data(spark: SparkSession, folder: str) -> DataFrame:
     tables = synthetic.generate_shop(spark, _places(spark, folder), _categories(spark, folder), n[S.USERS], n[S.PRODUCTS], n[S.ORDERS])
     counts = []
     for t, df in tables.items():
-        csv.csv_export(df, f"{target}/{t}")
-        counts.append((t, csv.csv_read(spark, f"{target}/{t}", S.SCHEMAS[t]).count()))
+        csv.csv_export(df, f"{target}/{t}.csv")
+        counts.append((t, csv.csv_read(spark, f"{target}/{t}.csv", S.SCHEMAS[t]).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -3,7 +3,8 @@
 Header line, commas, double-quote quoting with inner quotes doubled, null as
 an empty field, timestamps as ``yyyy-MM-dd HH:mm:ss``, booleans as True and
 False. Surrounding spaces are kept. Fields may hold line breaks, so files are
-read whole (one task per file); exports write one file per partition.
+read whole (one task per file) unless the caller rules line breaks out; exports
+write one file per partition.
 """
 
 from __future__ import annotations
@@ -42,22 +43,25 @@ def csv_export(df: DataFrame, path: str) -> None:
      .options(**_OPTIONS).csv(path))
 
 
-def csv_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def csv_read(spark: SparkSession, path: str, schema: T.StructType,
+             line_breaks: bool = True) -> DataFrame:
     """Lazy typed read of headered CSV; never infers types. An unparsable
-    value fails the action that meets it."""
+    value fails the action that meets it. Files without ``line_breaks`` inside
+    fields are split into many tasks."""
     return (spark.read.schema(schema).options(**_OPTIONS)
-            .option("multiLine", "true").option("mode", "FAILFAST")
+            .option("multiLine", line_breaks).option("mode", "FAILFAST")
             .option("enforceSchema", "false").csv(path))
 
 
-def csv_ingest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def csv_ingest(spark: SparkSession, path: str, schema: T.StructType,
+               line_breaks: bool = True) -> DataFrame:
     """Typed read of headered CSV that fails as a whole on any value that does
     not parse as its declared type.
 
     Spark parses only the CSV columns an action needs, so a validation pass
     counts every column before the rows are handed on; a bad value anywhere
     raises here instead of in a later report."""
-    df = csv_read(spark, path, schema)
+    df = csv_read(spark, path, schema, line_breaks)
     df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(df.columns)]).collect()
     return df
 

@@ -110,6 +110,31 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch_dir):
     assert "True" in text and "2023-05-05 05:05:05" in text
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_exported_csv_loads_and_sql_reads_it_by_name(spark, scratch_dir, line_breaks):
+    extract, root = os.path.join(scratch_dir, "csv"), os.path.join(scratch_dir, "wh")
+    for table, df in R.frames(spark).items():
+        csv.csv_export(df, f"{extract}/{table}.csv")
+    report = _report(load.load_warehouse(load.read_csv(spark, extract, line_breaks), root))
+    assert report[S.ORDER_ITEMS] == (9, 0, True)
+    assert store.create_views(spark, root) == sorted(S.TABLES)
+    for table in S.TABLES:
+        assert normalise(spark.sql(f"SELECT * FROM {table}").collect()) == normalise(R.ROWS[table])
+        spark.catalog.dropTempView(table)
+
+
+def test_missing_columns_are_rejected(spark, scratch_dir):
+    R.write_folder(spark, scratch_dir)
+    short = spark.createDataFrame(R.ORDERS, S.SCHEMAS[S.ORDERS]).drop("total_amount")
+    short.write.mode("overwrite").parquet(os.path.join(scratch_dir, f"{S.ORDERS}.parquet"))
+    with pytest.raises(ValueError, match="total_amount"):
+        load.read_declared(spark, scratch_dir)
+    for table, df in R.frames(spark, {}).items():
+        csv.csv_export(short if table == S.ORDERS else df, os.path.join(scratch_dir, f"{table}.csv"))
+    with pytest.raises(Exception, match="header"):
+        load.read_csv(spark, scratch_dir)
+
+
 def test_csv_ingest_fails_whole_read_on_bad_value(spark, scratch_dir):
     path = os.path.join(scratch_dir, "orders_csv")
     os.makedirs(path)
