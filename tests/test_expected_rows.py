@@ -5,7 +5,7 @@ from __future__ import annotations
 from decimal import Decimal as D
 
 from cartwheel import schema as S
-from cartwheel.plans import lines, orders, payments, products
+from cartwheel.plans import customers, lines, orders, payments, products
 from tests import shop_rows as R
 
 
@@ -53,3 +53,18 @@ def test_second_order_counts_calendar_days(spark):
     assert _rows(orders.time_to_second_order(R.shop(spark))) == [
         (2, R.ts("2024-02-04 12:00:00"), R.ts("2024-02-04 12:00:00"), 0),
         (1, R.ts("2024-01-31 23:59:00"), R.ts("2024-02-01 00:01:00"), 1)]
+
+
+def test_top_delivered_products_by_line_revenue(spark):
+    assert _rows(products.top_products_delivered(R.shop(spark))) == [
+        (3, "coat", "Clothing", 100.0), (4, "lamp", "Home", 99.99),
+        (2, "ball", "Sports", 99.98), (1, "lamp", "Home", 50.0)]
+
+
+def test_customer_summary_has_every_account(spark):
+    assert sorted(_rows(customers.customer_summary(R.shop(spark)))) == [
+        (1, 2, 500.0, R.ts("2024-01-31 23:59:00"), R.ts("2024-02-01 00:01:00"), "High value"),
+        (2, 2, 100.0, R.ts("2024-02-04 12:00:00"), R.ts("2024-02-04 12:00:00"), "Medium value"),
+        (3, 1, 100.0, R.ts("2024-02-05 00:00:00"), R.ts("2024-02-05 00:00:00"), "Medium value"),
+        (4, 1, 99.99, R.ts("2024-03-20 10:59:00"), R.ts("2024-03-20 10:59:00"), "Low value"),
+        (5, 0, None, None, None, "No spend")]
