@@ -1,22 +1,23 @@
 """Quality rules: repetition and length, then likeness to trusted text.
 
-Every word and pair of words falls in one of ``BUCKETS`` buckets by its hash.
-Their counts over trusted documents and over the whole corpus make two
-multinomials; a document scores the mean log-likelihood ratio of its words and
-pairs under the two, so length does not count. Only built-in functions run.
+The counts of every word and pair of neighbouring words over trusted documents
+and over the whole corpus make two multinomials; a document scores the mean
+log-likelihood ratio of its words and pairs under the two, so length does not
+count. Words and pairs are told apart by 64-bit hashes, however many there are.
+Only built-in functions run.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.text import BREAKS, words
 from cartwheel.operators.sizing import sized
+from cartwheel.session import shared_root
 
-BUCKETS = 10_000
+#: Log ratios are added up as whole numbers of this size, so that order does not count.
+UNIT = 1e-9
 SYMBOLS = "#*$%&|<>"
 WHITE = " \t\n\x0b\x0c\r"
 
@@ -27,30 +28,30 @@ def _hashed(docs: DataFrame, *keep: str) -> DataFrame:
         *keep, F.transform("w", lambda x: F.xxhash64(x)).alias("h"))
 
 
-def _buckets(h: Column) -> Column:
-    """Buckets of all words and of all pairs of neighbours."""
+def _terms(h: Column) -> Column:
+    """Hashes of all words and of all pairs of neighbours."""
     pairs = F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1)))
-    return F.transform(F.concat(h, F.slice(pairs, 1, F.greatest(F.size(h) - 1, F.lit(0)))),
-                       lambda x: F.pmod(x, F.lit(BUCKETS)).cast("int"))
+    return F.concat(h, F.slice(pairs, 1, F.greatest(F.size(h) - 1, F.lit(0))))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, prior: float = 5.0) -> list[float]:
-    """Per bucket, log(share in trusted documents / share in all documents).
+def log_ratios(docs: DataFrame, trusted: DataFrame, prior: float = 5.0) -> DataFrame:
+    """term and ratio, log(share in trusted documents / share in all documents)
+    in ``UNIT``s, of every word and pair whose ratio is not 0.
 
     ``trusted`` holds doc_ids. The corpus counts are scaled to the size of the
-    trusted ones and ``prior`` is added to both, so a bucket with few trusted
-    words to be expected stays near 0. Without trusted words all ratios are 0.
+    trusted ones and ``prior`` is added to both, so a term with few trusted
+    occurrences to be expected stays near 0. Without trusted words there are no rows.
     """
+    shared_root(docs.sparkSession)
     ids = trusted.select(F.col("doc_id").alias("_id")).where("_id IS NOT NULL").distinct()
     marked = docs.select("doc_id", "text").join(sized(ids), F.col("doc_id") == F.col("_id"), "left") \
         .withColumn("good", F.col("_id").isNotNull().cast("long"))
-    counts = (_hashed(marked, "good").select("good", F.explode(_buckets(F.col("h"))).alias("bucket"))
-              .groupBy("bucket").agg(F.count("*").alias("n"), F.sum("good").alias("good")).collect())
-    scale = sum(r["good"] for r in counts) / max(1, sum(r["n"] for r in counts))
-    ratios = [0.0] * BUCKETS
-    for r in counts if scale else []:
-        ratios[r["bucket"]] = math.log((r["good"] + prior) / (r["n"] * scale + prior))
-    return ratios
+    counts = (_hashed(marked, "good").select("good", F.explode(_terms(F.col("h"))).alias("term"))
+              .groupBy("term").agg(F.count("*").alias("n"), F.sum("good").alias("good")).checkpoint())
+    good, n = counts.agg(F.sum("good"), F.sum("n")).first()
+    ratio = F.log((F.col("good") + prior) / (F.col("n") * ((good or 0) / (n or 1)) + prior))
+    return counts.where(F.lit(bool(good))).select("term", F.round(ratio / UNIT).cast("long").alias("ratio")) \
+        .where("ratio != 0")
 
 
 def _repeated(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -80,20 +81,25 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, min_words: int = 50, max_
     not base_failed and a score of at least ``min_score``. A null text is
     empty. ``trusted`` names the trusted documents by doc_id.
     """
-    ratios = log_ratios(docs, trusted)
-    table = F.split(F.lit(",".join(f"{r:.6f}" for r in ratios)), ",").cast("array<double>")
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, WHITE, "") != "")
     count = lambda characters: (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
     plain = ["doc_id", "word_chars", "n_symbols", "n_dup_lines"]
     measured = docs.select(
         "doc_id", "text", F.length(F.regexp_replace(text, BREAKS, "")).cast("long").alias("word_chars"),
-        count(SYMBOLS).alias("n_symbols"), lines.alias("_lines")).withColumn(
+        count(SYMBOLS).alias("n_symbols"), lines.alias("_lines"), F.xxhash64(text).alias("_text")).withColumn(
         "n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-    scored = _hashed(measured, *plain).withColumn("_b", _buckets(F.col("h"))).withColumn(
-        "score", F.aggregate("_b", F.lit(0.0), lambda a, b: a + F.get(table, b)) / F.greatest(F.size("_b"), F.lit(1)))
-    scored = scored.select(*plain, F.size("h").cast("long").alias("n_words"), "score", "h")
+    hashed = _hashed(measured, *plain, "_text").withColumn("n_words", F.size("h").cast("long"))
+    plain += ["n_words", "n_repeat_words"]
+    # Equal rows are scored together and then dealt out again.
+    terms = _repeated(hashed, [*plain[:-1], "_text", "h"]).select(
+        *plain, "_text", F.explode_outer(_terms(F.col("h"))).alias("term"))
+    size = F.greatest(2 * F.col("n_words") - 1, F.lit(1))
+    scored = (terms.join(sized(log_ratios(docs, trusted)), "term", "left").groupBy(*plain, "_text")
+              .agg(F.coalesce(F.sum("ratio"), F.lit(0)).alias("_sum"), F.count("*").alias("_terms"))
+              .withColumn("score", F.col("_sum") * UNIT / F.col("_terms"))
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), (F.col("_terms") / size).cast("int")))))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return _repeated(scored, [*plain, "n_words", "score"]).select(
+    return scored.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.col("score") >= min_score)).alias("kept"), "score")

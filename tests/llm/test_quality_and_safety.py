@@ -52,6 +52,16 @@ def test_text_unlike_the_trusted_is_rejected(spark):
     assert all(r.kept == (r.kind != 0) for r in got if not r.base_failed)
 
 
+def test_a_large_vocabulary_does_not_hide_text_unlike_the_trusted(spark):
+    # Made-up words: the trusted documents hold 300,000, the others draw from 2000 of their own.
+    good = spark.range(500).selectExpr(
+        "id AS doc_id", "array_join(transform(sequence(1, 600), x -> concat('w', id * 600 + x)), ' ') AS text")
+    junk = spark.range(1000, 1100).selectExpr(
+        "id AS doc_id", "array_join(transform(sequence(1, 60), x -> concat('j', pmod(xxhash64(id, x), 2000))), ' ') AS text")
+    got = quality_rules(good.union(junk).union(junk.limit(1)), good).select("doc_id", "kept").collect()
+    assert len(got) == 601 and all(r.kept == (r.doc_id < 1000) for r in got)
+
+
 def test_grades_of_held_out_documents(spark):
     docs = _judged(spark, 1500)
     rated = docs.where("doc_id % 4 > 0").selectExpr("doc_id", "kind AS label")
