@@ -23,17 +23,18 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 
 from cartwheel.llm.positions import running_totals
 from cartwheel.llm.text import map_batches
-from cartwheel.llm.tokens import word_tokens
+from cartwheel.llm.tokens import added_tokens, word_tokens
 
 END = b"\0\0"  # id 0 ends every document
 
 
-def tokenizer(ranks: bytes, docs: StructType) -> tuple[Callable[[pa.RecordBatch], pa.RecordBatch], StructType]:
+def tokenizer(ranks: bytes, added: tuple[tuple[str, int], ...],
+              docs: StructType) -> tuple[Callable[[pa.RecordBatch], pa.RecordBatch], StructType]:
     """A function from batches of documents to doc_id, source, ids (16-bit
     little-endian, closed by the id 0) and n_tokens, and the schema of its
     result. A null text is empty."""
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encode = word_tokens(ranks).text
+        encode = word_tokens(ranks, added).text
         ids = [encode(t.as_py() or "") + END for t in batch.column("text")]
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("source"), pa.array(ids, pa.binary()),
@@ -85,13 +86,15 @@ def pack(docs: DataFrame, ranks_file: str, length: int = 1024, turn: int = 256,
     Sources keep the proportions of ``weights`` within about a turn at any
     point, until one runs out; without weights, those of their tokens, so that
     all end together. A source that ``weights`` lacks counts as 1. Null is a
-    source of its own. The token totals of all sources, one number each, pass
+    source of its own. Added tokens are read from the tokenizer's JSON file,
+    which lies beside ``ranks_file`` under the same name. The token totals of all sources, one number each, pass
     through the driver. Rows that repeat are packed as often as they occur.
     """
     if length % turn:
         raise ValueError("length must be a multiple of turn")
+    file = Path(ranks_file)
     rows = running_totals(docs.select("doc_id", "source", "text"), "source", "n_tokens",
-                          tokenizer(Path(ranks_file).read_bytes(), docs.schema))
+                          tokenizer(file.read_bytes(), added_tokens(file.with_suffix(".json")), docs.schema))
     totals = sorted(rows.groupBy("source").agg(F.sum("n_tokens")).collect(),
                     key=lambda r: (r[0] is None, r[0]))
     sources = {r[0]: i for i, r in enumerate(totals)}

@@ -61,6 +61,16 @@ def test_white_space_runs_are_tokenized_as_in_the_whole_text():
         assert np.frombuffer(table.text(text), "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_added_tokens_in_a_text_have_their_own_ids(spark):
+    tokenizer = Tokenizer.from_file(_file("byte_bpe_50k.json"))
+    # Made-up texts that hold the end mark.
+    texts = ["one<|endoftext|>two", "<|endoftext|>", "a  <|endoftext|> b <|endoftext|><|endoftext|>\n", "<|endoftext| >"]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {p.doc_id: np.frombuffer(p.ids, "<u4").tolist() for p in pack(docs, _file("byte_bpe_50k.tiktoken")).collect()}
+    assert got == {i: tokenizer.encode(t, add_special_tokens=False).ids + [0] for i, t in enumerate(texts)}
+    assert got[1] == [50256, 0]
+
+
 def test_packing_an_empty_table(spark):
     assert pack(empty(spark), _file("byte_bpe_50k.tiktoken")).count() == 0
 
