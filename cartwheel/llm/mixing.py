@@ -1,10 +1,11 @@
 """Mixing sources to target weights by whole blocks of words.
 
 The documents are dealt into shards by a hash of their id. In a shard, each
-source's documents form one run of words that is cut into equal blocks. Blocks
-are allocated to the sources by highest quotients (Sainte-Lague: the target
-over 1, 3, 5, ...), which gives every source an integer quota; the quota is
-filled with whole copies of the run and then with blocks in a seeded order.
+source's documents form one run of words that is cut into equal blocks. Its quota
+of words is what the source's target has grown by over the run, the words of all
+earlier shards included, so that remainders carry over from shard to shard. The
+quota is filled with whole copies of the run and then with blocks in a seeded
+order, the last of them cut to what is left.
 Shards depend on ids alone, so a rerun takes the same words however the table
 is partitioned.
 """
@@ -16,11 +17,13 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from cartwheel.llm.text import count_words, mix, seeds, slices, word_spans
+from cartwheel.operators.sizing import sized
+from cartwheel.session import shared_root
 
 SHARD_ROWS = 4000
 ADDED = (StructType().add("source_size", LongType()).add("target", DoubleType()).add("copies", LongType())
@@ -59,13 +62,18 @@ def apportion(demand: np.ndarray, seats: int) -> np.ndarray:
     return np.bincount(party[order], minlength=len(demand))
 
 
-def _take(size: np.ndarray, quota: int, block: int, seed: int) -> tuple[int, np.ndarray]:
-    """Whole copies of a run of documents, and which of its blocks come once more."""
-    blocks = -(-int(size.sum()) // block)
-    copies, rest = divmod(quota, blocks)
-    chosen = np.zeros(blocks, bool)
-    chosen[np.argsort(mix(np.arange(blocks, dtype=np.uint64) + seeds(1, seed)), kind="stable")[:rest]] = True
-    return copies, chosen
+def _take(words: int, quota: int, block: int, seed: int) -> tuple[int, np.ndarray]:
+    """Whole copies of a run of ``words``, and the [first, end) ranges of it that come once more."""
+    copies, rest = divmod(quota, words)
+    first = np.arange(0, words, block)
+    first = first[np.argsort(mix(np.arange(len(first), dtype=np.uint64) + seeds(1, seed)), kind="stable")]
+    size = np.minimum(block, words - first)
+    size = np.clip(rest - (np.cumsum(size) - size), 0, size)
+    first, size = first[size > 0], size[size > 0]
+    order = np.argsort(first)
+    first, end = first[order], (first + size)[order]
+    new = np.append(True, first[1:] != end[:-1])[:len(first)]
+    return copies, np.stack((first[new], end[np.append(new[1:], True)[:len(end)]]), axis=1)
 
 
 def mixture(docs: DataFrame, weights: Sequence[float], total: float = 1.5, most: float = 2,
@@ -92,30 +100,26 @@ def _deal(docs: DataFrame, weights: Sequence[float], total: float, most: float,
     rank = {s: i for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
 
     def fill(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        rows = rows.drop_columns("_shard").sort_by([("doc_id", "ascending"), ("size", "ascending")])
+        earlier = rows.group_by("source").aggregate([("_earlier", "min")])
+        earlier = dict(zip(earlier.column("source").to_pylist(), earlier.column("_earlier_min").to_pylist()))
+        rows = rows.drop_columns(["_shard", "_earlier"]).sort_by([("doc_id", "ascending"), ("size", "ascending")])
         size = rows.column("size").to_numpy()
         names = rows.column("source").to_pylist()
         source = np.array([rank[s] for s in names])
-        present = np.unique(source)
-        by_rank = sorted(rank, key=rank.get)
-        words = np.array([size[source == s].sum() for s in present], np.float64)
-        factor = np.array([goal[by_rank[s]] / max(1, sizes[by_rank[s]]) for s in present])
-        demand = words * factor
-        quotas = apportion(demand, int(demand.sum() / block + 0.5))
         copies, taken = np.zeros(len(size), np.int64), np.zeros(len(size), np.int64)
         ranges: list[list[int]] = [[] for _ in names]
-        for s, quota in zip(present.tolist(), quotas.tolist()):
+        for name, before in earlier.items():
+            s = rank[name]
             mine = np.flatnonzero(source == s)
             ends = np.cumsum(size[mine])
             if not ends[-1]:
                 continue
-            quota = min(quota, int(most) * -(-int(ends[-1]) // block))
-            whole, chosen = _take(size[mine], quota, block, seed + 1_000_003 * key[0].as_py() + s)
+            run = int(ends[-1])
+            due = [int(goal[name] * (w / sizes[name]) + 0.5) for w in (before, before + run)]
+            whole, again = _take(run, min(due[1] - due[0], int(most) * run), block, seed + 1_000_003 * key[0].as_py() + s)
             copies[mine] = np.where(size[mine] > 0, whole, 0)
             taken[mine] = whole * size[mine]
-            edges = np.flatnonzero(np.diff(np.concatenate(([0], chosen, [0]))))
-            for a, b in (edges.reshape(-1, 2) * block).tolist():
-                b = min(b, int(ends[-1]))
+            for a, b in again.tolist():
                 for i in range(int(np.searchsorted(ends, a, "right")), int(np.searchsorted(ends, b, "left")) + 1):
                     first = int(ends[i] - size[mine[i]])
                     lo, hi = max(a, first) - first, min(b, int(ends[i])) - first
@@ -128,6 +132,12 @@ def _deal(docs: DataFrame, weights: Sequence[float], total: float, most: float,
         return finish(out) if finish else out
 
     dealt = docs.withColumn("_shard", F.expr(f"pmod(xxhash64(doc_id, size), {shards})"))
+    shared_root(docs.sparkSession)
+    before = Window.partitionBy("_of").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (dealt.groupBy(F.col("_shard").alias("_at"), F.col("source").alias("_of")).agg(F.sum("size").alias("_run"))
+            .select("_at", "_of", F.coalesce(F.sum("_run").over(before), F.lit(0)).alias("_earlier")).checkpoint())
+    dealt = dealt.join(sized(runs), (F.col("_shard") == F.col("_at")) & F.col("source").eqNullSafe(F.col("_of"))) \
+        .drop("_at", "_of")
     return dealt.groupBy("_shard").applyInArrow(fill, schema)
 
 
@@ -140,8 +150,8 @@ def mix_documents(docs: DataFrame, weights: Sequence[float], total: float = 1.5,
     nothing and are left out.
     """
     extra = {c: f"_own_{c}" for c in ("size", *ADDED.names) if c in docs.columns}
-    sized = docs.withColumnsRenamed(extra).withColumn("size", count_words(F.col("text")))
-    schema = StructType([f for f in sized.schema.fields if f.name != "size"])
+    counted = docs.withColumnsRenamed(extra).withColumn("size", count_words(F.col("text")))
+    schema = StructType([f for f in counted.schema.fields if f.name != "size"])
 
     def cut(rows: pa.Table) -> pa.Table:
         row, texts = [], []
@@ -162,7 +172,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float], total: float = 1.5,
         kept = rows.select(schema.names).take(pa.array(row, pa.int64()))
         return kept.set_column(schema.names.index("text"), "text", pa.array(texts, pa.binary()).cast(pa.string()))
 
-    out = _deal(sized, weights, total, most, 64, 17, schema, cut)
+    out = _deal(counted, weights, total, most, 64, 17, schema, cut)
     out = out.select(*(F.col(extra.get(c, c)).alias(c) for c in docs.columns))
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else out

@@ -99,6 +99,14 @@ def test_mixture_meets_its_targets_whatever_the_partitions(spark):
     assert {r.taken for r in mixture(docs, (5, 2, 1)).where("source IS NULL").collect()} == {0}
 
 
+def test_a_small_source_meets_its_target_across_many_shards(spark):
+    docs = spark.range(100_000).selectExpr(
+        "id AS doc_id", "CASE WHEN id < 120 THEN 'a' WHEN id < 240 THEN 'b' ELSE 'c' END AS source",
+        "CASE WHEN id < 120 THEN 100L WHEN id < 240 THEN 14L ELSE 50L END AS size")
+    got = mixture(docs, (5, 2, 1)).groupBy("source").agg({"taken": "sum", "target": "max"}).collect()
+    assert len(got) == 3 and all(abs(r["sum(taken)"] - r["max(target)"]) <= 1 for r in got)
+
+
 def test_mixed_documents_hold_the_words_that_the_mixture_counts(spark):
     docs = corpus(spark)
     mixed = mix_documents(docs, (5, 2, 1))
