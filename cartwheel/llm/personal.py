@@ -32,6 +32,9 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 EDGE = "\"'.,;:!?<>[]{}"
 #: Forms of words whose labels are counted, the most frequent ones.
 FORMS = 5000
+#: What each label of a form is given beside its count, as a share of the form's
+#: count: a form that no pattern matches stays open to its links in any corpus.
+OPEN = 0.02
 #: A word is marked when its label is at least so likely.
 SURE = 0.95
 LABELS = len(KINDS) + 1  # 0: not personal
@@ -128,8 +131,9 @@ def potentials(docs: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray, np.n
         if r["form"] in pairs:
             pairs[r["form"]][r["a"], r["b"]] += r["n"]
         else:
-            forms.setdefault(r["form"], np.full(LABELS, 0.02))[r["a"]] += r["n"]
+            forms.setdefault(r["form"], np.zeros(LABELS))[r["a"]] += r["n"]
     ratio = lambda p: np.log(p * p.sum() / (p.sum(axis=1, keepdims=True) * p.sum(axis=0, keepdims=True)))
+    forms = {f: n / n.sum() + OPEN for f, n in forms.items()}
     return {f: np.log(n / n.sum()) for f, n in forms.items()}, ratio(pairs[" chain"]), ratio(pairs[" skip"])
 
 

@@ -110,6 +110,17 @@ def test_personal_data_patterns_and_what_the_field_adds(spark):
     assert got[104].base == "card:5:24"
 
 
+def test_personal_data_is_found_alike_in_a_corpus_and_in_many_copies_of_it(spark):
+    # Invented contact data and rooms; no pattern matches the form 555-123-4567.
+    rooms = ", ".join(f"room {i}" for i in range(1001, 1041))
+    rows = [(i, f"+155555501{i:02d} or u{i}@mail.example.com or 192.0.2.{100 + i} or 4111111111111111; " * 2) for i in range(40)]
+    rows += [(200 + i, f"{rooms}. Again: {rooms}.") for i in range(100)]
+    rows += [(100, "Call +15551234567 soon. Or later: 555-123-4567 again.")]
+    for copies in (1, 30):
+        found = personal_data(spark.createDataFrame(rows * copies, "doc_id long, text string"))
+        assert {r.spans for r in found.where("doc_id = 100").collect()} == {"phone:5:17,phone:34:46"}
+
+
 def test_message_passing_is_exact_on_a_chain():
     rng = np.random.default_rng(1)
     own, pair = rng.normal(size=(3, 5)), rng.normal(size=(2, 5, 5))
