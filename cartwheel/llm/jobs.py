@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.exact import exact_duplicates
 from cartwheel.llm.grading import grade
+from cartwheel.llm.interactions import filter_interactions
+from cartwheel.llm.jaccard import jaccard_components
 from cartwheel.llm.mixing import mixture
 from cartwheel.llm.near import near_duplicates
 from cartwheel.llm.packing import pack
@@ -67,6 +69,16 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(documents(spark, folder), words=3, percent=85)
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles."""
+    return jaccard_components(documents(spark, folder), words=4, percent=85)
+
+
+def quality_filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove per source, in every order of them."""
+    return filter_interactions(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Quality rules over all documents; those rated good and harmless are trusted."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
