@@ -8,6 +8,7 @@ from cartwheel import Shop
 from cartwheel.plans import customers, orders, payments, products
 from cartwheel.sources import synthetic
 from tests.conftest import data_dir, normalise
+from tests.test_synthetic import PLACES
 
 ANALYSES = [orders.monthly_revenue, orders.week_over_week_revenue, orders.orders_by_hour,
             orders.running_revenue, orders.order_frequency, customers.user_recency,
@@ -33,9 +34,9 @@ def test_generation_ignores_session_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-        a = synthetic.gen_users(spark, 200).collect()
+        a = synthetic.gen_users(spark, PLACES, 200).collect()
         spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-        b = synthetic.gen_users(spark, 200).collect()
+        b = synthetic.gen_users(spark, PLACES, 200).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert a == b
