@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import Shop
 from cartwheel import schema as S
-from cartwheel.plans import baskets, customers, lines, orders, payments, products, segments
+from cartwheel.plans import (
+    baskets, customers, lines, orders, payments, products, recommendations, segments, settlement,
+)
 from cartwheel.session import fresh_folder
 from cartwheel.sources import synthetic
 from cartwheel.streaming import orders as stream_orders
 from cartwheel.streaming import payments as stream_payments
-from cartwheel.warehouse import checks, csv, load, store, suite
+from cartwheel.warehouse import checks, csv, load, quarantine, store, suite
 
 
 def _shop(spark: SparkSession, folder: str) -> Shop:
@@ -241,7 +243,27 @@ def failed_payments(spark: SparkSession, folder: str) -> DataFrame:
     return payments.failed_payments(_shop(spark, folder))
 
 
+def reconcile_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return settlement.reconcile_orders(_shop(spark, folder))
+
+
+def payment_attempts_per_order(spark: SparkSession, folder: str) -> DataFrame:
+    return settlement.payment_attempts_per_order(_shop(spark, folder))
+
+
+def category_revenue_yoy(spark: SparkSession, folder: str) -> DataFrame:
+    return products.category_revenue_yoy(_shop(spark, folder))
+
+
+def basket_size_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.basket_size_by_segment(_shop(spark, folder))
+
+
 # Baskets
+def recommend_items(spark: SparkSession, folder: str) -> DataFrame:
+    return recommendations.recommend_items(_shop(spark, folder))
+
+
 def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.bought_together(_shop(spark, folder))
 
@@ -289,6 +311,22 @@ def load_warehouse(spark: SparkSession, folder: str, root: str | None = None) ->
                                root or fresh_folder(spark, "warehouse"))
 
 
+def load_with_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the tables of ``folder`` without their bad rows, which are set aside."""
+    return quarantine.load_with_quarantine(load.read_declared(spark, folder),
+                                           root or fresh_folder(spark, "warehouse"))
+
+
+def load_csv_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the headered CSV files of ``folder`` into the warehouse as one checked
+    load; returns rows and values of every stored column."""
+    root = root or fresh_folder(spark, "warehouse")
+    rejected = load.load_warehouse(load.read_csv(spark, folder), root).where("NOT loaded").collect()
+    if rejected:
+        raise ValueError(f"rejected for key problems: {[tuple(r)[:3] for r in rejected if r.key_problems]}")
+    return load.value_counts(load.stored_shop(spark, root))
+
+
 def customer_summary(
         spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build and store the account summary table; returns the stored rows."""

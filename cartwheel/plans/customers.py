@@ -519,3 +519,34 @@ FROM act JOIN sizes ON sizes.signup_month = act.signup_month
 WHERE act.months_since_signup >= 0
 ORDER BY 1, 2
 """
+
+
+def basket_size_by_segment(shop: Shop) -> DataFrame:
+    """Mean lines and units per order of the accounts in each spend segment.
+    Orders without lines count as empty; re-sent lines count once."""
+    segments = customer_summary(shop).select("user_id", "segment")
+    placed = (shop.orders.where("order_id IS NOT NULL").select("order_id", "user_id").distinct()
+              .join(segments, "user_id").select("segment", "order_id").distinct())
+    sizes = (shop.items.where("order_id IS NOT NULL").repartition("order_id")
+             .groupBy("order_id", "order_item_id").agg(F.max("quantity").alias("units"))
+             .groupBy("order_id").agg(F.count("*").alias("lines"), F.sum("units").alias("units")))
+    totals = (placed.join(sizes, "order_id", "left").groupBy("segment")
+              .agg(F.count("*").alias("num_orders"), F.sum("lines").alias("lines"), F.sum("units").alias("units")))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return (segments.select("segment").distinct().join(totals, "segment", "left")
+            .select("segment", count("num_orders").alias("num_orders"),
+                    ratio(count("lines"), "num_orders").alias("mean_lines"),
+                    ratio(count("units"), "num_orders").alias("mean_units")))
+
+
+BASKET_SIZE_BY_SEGMENT_SQL = f"""
+WITH s AS (SELECT user_id, segment FROM ({CUSTOMER_SUMMARY_SQL})),
+o AS (SELECT DISTINCT s.segment, o.order_id FROM shop_orders o JOIN s ON s.user_id = o.user_id),
+i AS (SELECT order_id, count(*) AS lines, coalesce(sum(quantity), 0) AS units
+      FROM (SELECT DISTINCT order_item_id, order_id, quantity FROM shop_order_items) GROUP BY order_id)
+SELECT k.segment, count(o.order_id) AS num_orders,
+       coalesce(sum(i.lines), 0)::DOUBLE / nullif(count(o.order_id), 0) AS mean_lines,
+       coalesce(sum(i.units), 0)::DOUBLE / nullif(count(o.order_id), 0) AS mean_units
+FROM (SELECT DISTINCT segment FROM s) k LEFT JOIN o ON o.segment = k.segment LEFT JOIN i ON i.order_id = o.order_id
+GROUP BY k.segment
+"""

@@ -177,6 +177,35 @@ ORDER BY month NULLS LAST, revenue DESC NULLS LAST
 """
 
 
+def category_revenue_yoy(shop: Shop) -> DataFrame:
+    """Category revenue per month against the same month a year earlier. A month
+    without sales has no row and no other month stands in for it."""
+    year, month = F.year("month"), F.month("month")
+    before = Window.partitionBy("category", month).orderBy(year)
+    follows = F.lag(year).over(before) == year - 1
+    prev = F.when(F.col("month").isNotNull() & follows, F.lag("revenue").over(before))
+    change = F.col("revenue") - F.col("prev")
+    return (_category_month_revenue(shop).withColumn("prev", prev)
+            .select("month", "category", as_double("revenue").alias("revenue"),
+                    as_double("prev").alias("prev_year_revenue"), as_double(change).alias("yoy_change"),
+                    ratio(change * 100, "prev").alias("yoy_pct_change"))
+            .orderBy(asc("month"), asc("category")))
+
+
+CATEGORY_REVENUE_YOY_SQL = """
+WITH m AS (SELECT date_trunc('month', o.order_date)::TIMESTAMP AS month, p.category, sum(i.line_amount) AS revenue
+           FROM shop_orders o
+           JOIN shop_order_items i ON i.order_id = o.order_id
+           JOIN shop_products p ON p.product_id = i.product_id
+           GROUP BY 1, 2)
+SELECT a.month, a.category, a.revenue::DOUBLE AS revenue, b.revenue::DOUBLE AS prev_year_revenue,
+       (a.revenue - b.revenue)::DOUBLE AS yoy_change,
+       ((a.revenue - b.revenue) * 100)::DOUBLE / nullif(b.revenue::DOUBLE, 0) AS yoy_pct_change
+FROM m a LEFT JOIN m b ON b.category IS NOT DISTINCT FROM a.category AND b.month = a.month - INTERVAL 1 YEAR
+ORDER BY a.month NULLS LAST, a.category NULLS LAST
+"""
+
+
 def active_product_revenue(shop: Shop) -> DataFrame:
     """Catalogue items and their line revenue per active flag, unsold items
     included (their revenue is null)."""

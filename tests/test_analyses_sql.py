@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from cartwheel import jobs
-from cartwheel.plans import baskets, customers, orders, payments, products
+from cartwheel.plans import baskets, customers, orders, payments, products, settlement
 from tests.conftest import data_dir, normalise, spark_rows, sql_rows
 
 CASES = [
@@ -64,6 +64,10 @@ CASES = [
     (jobs.slowest_payments, payments.SLOWEST_PAYMENTS_SQL),
     (jobs.refund_rate_by_method, payments.REFUND_RATE_BY_METHOD_SQL),
     (jobs.failed_payments, payments.FAILED_PAYMENTS_SQL),
+    (jobs.reconcile_orders, settlement.RECONCILE_ORDERS_SQL),
+    (jobs.payment_attempts_per_order, settlement.PAYMENT_ATTEMPTS_PER_ORDER_SQL),
+    (jobs.category_revenue_yoy, products.CATEGORY_REVENUE_YOY_SQL),
+    (jobs.basket_size_by_segment, customers.BASKET_SIZE_BY_SEGMENT_SQL),
     (jobs.bought_together, baskets.BOUGHT_TOGETHER_SQL),
 ]
 
