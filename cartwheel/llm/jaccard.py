@@ -28,7 +28,7 @@ from cartwheel.operators.sizing import sized
 from cartwheel.session import shared_root
 
 #: Shingles counted in one group, and sets whose prefixes are chosen together.
-COUNTED, CHOSEN = 1_000_000, 512
+COUNTED, CHOSEN = 2_000_000, 1024
 #: A shingle in more than one of so many documents is common, and its rows are
 #: spread; all in twice as many are sure to be found.
 COMMON = 200
@@ -38,13 +38,28 @@ MATCHES, READ = 8, 16
 PAIRED, BLOCK = 16, 256
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """64-bit values byte by byte, all first bytes first: alike bytes compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+def _packed(groups: np.ndarray, keys: np.ndarray, **values: np.ndarray) -> dict[str, pa.Array]:
+    """One row per group: its distinct keys, how often each follows, and the
+    values that belong to them, each kind as the bytes of 64-bit integers. Small
+    values are stored with all first bytes first, so that they compress well."""
+    order = np.lexsort((keys, groups))
+    groups, keys = groups[order], keys[order]
+    starts = np.flatnonzero(np.concatenate(([True], groups[1:] != groups[:-1])))
+    runs = np.flatnonzero(np.concatenate(([True], (groups[1:] != groups[:-1]) | (keys[1:] != keys[:-1]))))
+    at = np.searchsorted(runs, [*starts, len(groups)])
+    columns = {"keys": (keys[runs], at), "counts": (np.diff(np.append(runs, len(groups))), at)}
+    columns |= {name: (v[order], np.append(starts, len(groups))) for name, v in values.items()}
+    return {"part": pa.array(groups[starts].astype(np.int64)), **{
+        name: pa.array([np.ascontiguousarray(v[a:b]).view(np.uint8).reshape(-1, 8).T.tobytes()
+                        for a, b in zip(cut, cut[1:])], pa.binary()) for name, (v, cut) in columns.items()}}
 
 
-def _values(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
+def _unpacked(rows: pa.Table, *values: str) -> list[np.ndarray]:
+    """The keys and values of all rows made by :func:`_packed`, as equally long arrays."""
+    column = lambda name: np.concatenate([np.zeros(0, np.uint64), *(
+        np.ascontiguousarray(np.frombuffer(v.as_buffer(), np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
+        for v in rows.column(name))])
+    return [np.repeat(column("keys"), column("counts").astype(np.int64)), *map(column, values)]
 
 
 def _key(shingles: np.ndarray) -> np.uint64:
@@ -71,10 +86,10 @@ def shingle_keys(docs: DataFrame, words: int) -> DataFrame:
                        f"doc_id {kind}, n_shingles long, key long, common array<struct<token:long,rows:long>>")
 
 
-def shared_shingles(docs: DataFrame, words: int, total: int, common: dict[int, int]) -> DataFrame:
-    """key, token and df (the sets that hold it) of every shingle found in two
-    sets or more. ``total`` is the number of shingles, ``common`` the frequency
-    of common ones."""
+def shared_shingles(docs: DataFrame, words: int, total: int, common: dict[int, int], parts: int) -> DataFrame:
+    """Packed keys, tokens and df (the sets that hold a token) of every shingle
+    found in two sets or more, dealt out to ``parts`` by key. ``total`` is the
+    number of shingles, ``common`` the frequency of common ones."""
     buckets = max(1, total // COUNTED)
     often = np.array(sorted(common), np.int64).view(np.uint64)
     often.sort()
@@ -93,15 +108,7 @@ def shared_shingles(docs: DataFrame, words: int, total: int, common: dict[int, i
             keys = np.repeat(np.fromiter(sets, np.uint64, len(sets)), [len(s) for s in sets.values()])
             spread = np.where(place(tokens)[0], mix(tokens ^ keys), tokens)
             bucket = (spread >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            order = np.lexsort((tokens, bucket))
-            bucket, tokens, keys = bucket[order], tokens[order], keys[order]
-            edges = np.flatnonzero(np.diff(bucket, prepend=bucket[:1] + np.uint64(1)))
-            ends = [*edges[1:], len(bucket)]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(bucket[edges].astype(np.int64)),
-                 pa.array([_planes(tokens[a:b]) for a, b in zip(edges, ends)], pa.binary()),
-                 pa.array([_planes(keys[a:b]) for a, b in zip(edges, ends)], pa.binary())],
-                ["bucket", "tokens", "keys"])
+            return pa.RecordBatch.from_pydict(_packed(bucket, keys, tokens=tokens))
 
         sets, size = {}, 0
         for batch in batches:
@@ -117,7 +124,7 @@ def shared_shingles(docs: DataFrame, words: int, total: int, common: dict[int, i
         pa.default_memory_pool().release_unused()
 
     def count(rows: pa.Table) -> pa.Table:
-        tokens, keys = (np.concatenate([_values(v.as_py()) for v in rows.column(c)]) for c in ("tokens", "keys"))
+        keys, tokens = _unpacked(rows, "tokens")
         order = np.lexsort((keys, tokens))
         tokens, keys = tokens[order], keys[order]
         new = np.ones(len(tokens), bool)  # copies of a set come from several tasks
@@ -128,10 +135,12 @@ def shared_shingles(docs: DataFrame, words: int, total: int, common: dict[int, i
         is_common, at = place(tokens)
         df[is_common] = often_df[at[is_common]]
         kept = df > 1
-        return pa.table({"key": keys[kept].view(np.int64), "token": tokens[kept].view(np.int64), "df": df[kept]})
+        keys = keys[kept]
+        return pa.table(_packed(keys % np.uint64(parts), keys, tokens=tokens[kept], df=df[kept]))
 
-    return (docs.select("text").mapInArrow(deal, "bucket long, tokens binary, keys binary")
-            .groupBy("bucket").applyInArrow(count, "key long, token long, df long"))
+    packed_rows = "part long, keys binary, counts binary, tokens binary"
+    return (docs.select("text").mapInArrow(deal, packed_rows)
+            .groupBy("part").applyInArrow(count, packed_rows + ", df binary"))
 
 
 def _prefix(df: np.ndarray, n: int, percent: int) -> tuple[int, int]:
@@ -146,14 +155,13 @@ def _prefix(df: np.ndarray, n: int, percent: int) -> tuple[int, int]:
     return int(length[best]), int(matches[best])
 
 
-def prefixes(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def prefixes(shared: DataFrame, sets: DataFrame, percent: int, parts: int) -> DataFrame:
     """key, n, matches, prefix and shingles (those of other sets too) of every set
-    that may resemble another. ``sets`` has key and n_shingles."""
-    parts = max(1, sets.count() // CHOSEN)
-
+    that may resemble another. ``shared`` comes from :func:`shared_shingles`,
+    ``sets`` has key and n_shingles."""
     def choose(found: pa.Table, sizes: pa.Table) -> pa.Table:
         size = dict(zip(sizes.column("key").to_pylist(), sizes.column("n").to_pylist()))
-        key, token, df = (found.column(c).to_numpy() for c in ("key", "token", "df"))
+        key, token, df = (x.view(np.int64) for x in _unpacked(found, "tokens", "df"))
         order = np.lexsort((token, df, key))
         key, token, df = key[order], token[order], df[order]
         starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))) if len(key) else []
@@ -168,10 +176,10 @@ def prefixes(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)],
                         ["key", "n", "matches", "prefix", "shingles"])
 
-    part = F.pmod("key", F.lit(parts)).alias("part")
-    left = shared.select("key", "token", "df", part).groupBy("part")
-    right = sets.select("key", F.col("n_shingles").alias("n"), part).groupBy("part")
-    return left.cogroup(right).applyInArrow(
+    # The keys are unsigned there, so their remainder is taken in two steps.
+    part = F.pmod(F.shiftrightunsigned("key", 1) % parts * 2 + F.col("key").bitwiseAND(F.lit(1)), F.lit(parts))
+    sizes = sets.select("key", F.col("n_shingles").alias("n"), part.alias("part")).groupBy("part")
+    return shared.groupBy("part").cogroup(sizes).applyInArrow(
         choose, "key long, n long, matches long, prefix array<long>, shingles array<long>")
 
 
@@ -283,8 +291,9 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     sets = (rows.where("n_shingles > 0").groupBy("key")
             .agg(F.first("n_shingles").alias("n_shingles"), F.min("doc_id").alias("first"), F.count("*").alias("copies"))
             .checkpoint())
-    shared = shared_shingles(docs, words, total or 0, {r.token: r.df for r in common})
-    records = prefixes(shared, sets, percent).checkpoint()
+    parts = max(1, sets.count() // CHOSEN)
+    shared = shared_shingles(docs, words, total or 0, {r.token: r.df for r in common}, parts)
+    records = prefixes(shared, sets, percent, parts).checkpoint()
     groups = connected_components(similar_sets(records, percent))
 
     linked = sets.join(groups, F.col("key") == F.col("vertex"), "left").where("copies > 1 OR component IS NOT NULL") \
