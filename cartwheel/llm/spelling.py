@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.text import map_batches, mix, seeds
+from cartwheel.llm.text import map_batches, mix, seeds, slices
 from cartwheel.session import shared_root
 
 #: Rows of the pair dictionary that are matched in one group.
@@ -29,13 +29,9 @@ WHOLE, SKIPPED, SKIPPED_FIRST = range(3)
 _BASE = seeds(1, 7)
 
 
-def letter_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(bytes, first byte, byte after the last, row) of all runs of the letters
-    A-Z, a-z and U+00C0 to U+00FF. A-Z are lower-cased; null texts have none."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
+def letter_spans(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of a slice of texts with a-z for A-Z, and the first byte and the
+    byte after the last of every run of the letters a-z and U+00C0 to U+00FF."""
     data = data + 32 * ((data >= 65) & (data <= 90)).astype(np.uint8)
     # The letters from U+00C0 on are those of two bytes that begin with 0xC3.
     inside = (data >= 97) & (data <= 122) | (data == 0xC3)
@@ -44,23 +40,27 @@ def letter_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     edge[offsets] = True
     start = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside))[:-1]))
     end = np.flatnonzero(inside & (edge[1:] | ~np.concatenate((inside, [False]))[1:])) + 1
-    return data, start, end, np.searchsorted(offsets, start, "right") - 1
+    return data, start, end
 
 
 def count_letter_runs(docs: DataFrame, min_length: int = 7, min_count: int = 2) -> DataFrame:
     """word and n of all runs of letters with at least ``min_length`` letters and
     ``min_count`` occurrences. A-Z count as a-z; a null text has no words."""
-    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, start, end, _ = letter_spans(batch.column("text"))
+    def runs(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+        data, start, end = letter_spans(offsets, data)
         long = end - start >= min_length
         start, end = start[long], end[long]
         edges = np.zeros(len(data) + 1, np.int8)
         edges[start] += 1
         edges[end] -= 1
-        lengths = np.concatenate(([0], np.cumsum(end - start)))
-        runs = pa.LargeStringArray.from_buffers(
-            len(start), pa.py_buffer(lengths), pa.py_buffer(data[np.cumsum(edges[:-1], dtype=np.int8) > 0]))
-        counts = runs.filter(pc.greater_equal(pc.utf8_length(runs), min_length)).value_counts()
+        ends = np.concatenate(([0], np.cumsum(end - start)))
+        found = pa.LargeStringArray.from_buffers(
+            len(start), pa.py_buffer(ends), pa.py_buffer(data[np.cumsum(edges[:-1], dtype=np.int8) > 0]))
+        return found.filter(pc.greater_equal(pc.utf8_length(found), min_length))
+
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = pa.chunked_array((runs(o, d) for _, o, d in slices(batch.column("text"))), pa.large_string())
+        counts = found.value_counts()
         return pa.RecordBatch.from_arrays(
             [counts.field("values").cast(pa.string()), counts.field("counts")], ["word", "n"])
 
