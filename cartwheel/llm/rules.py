@@ -3,8 +3,12 @@
 The counts of every word and pair of neighbouring words over trusted documents
 and over the whole corpus make two multinomials; a document scores the mean
 log-likelihood ratio of its words and pairs under the two, so length does not
-count. Words and pairs are told apart by 64-bit hashes, however many there are.
-Only built-in functions run.
+count. Only built-in functions run.
+
+Words and pairs are hashed into ``BUCKETS`` counters, so every task sends a
+bounded table however large the corpus is. Scores depend on shares, not counts: a
+pair with more than a ``BUCKETS``-th of all occurrences outweighs what else falls
+into its bucket, at any size of the corpus.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from cartwheel.llm.text import BREAKS, words
 from cartwheel.operators.sizing import sized
 from cartwheel.session import shared_root
 
+BUCKETS = 1_000_000
 #: Log ratios are added up as whole numbers of this size, so that order does not count.
 UNIT = 1e-9
 SYMBOLS = "#*$%&|<>"
@@ -34,12 +39,16 @@ def _terms(h: Column) -> Column:
     return F.concat(h, F.slice(pairs, 1, F.greatest(F.size(h) - 1, F.lit(0))))
 
 
+def _bucket(term: str) -> Column:
+    return F.pmod(F.col(term), F.lit(BUCKETS)).alias("bucket")
+
+
 def log_ratios(docs: DataFrame, trusted: DataFrame, prior: float = 5.0) -> DataFrame:
-    """term and ratio, log(share in trusted documents / share in all documents)
-    in ``UNIT``s, of every word and pair whose ratio is not 0.
+    """bucket and ratio, log(share in trusted documents / share in all documents)
+    in ``UNIT``s, of every bucket of words and pairs whose ratio is not 0.
 
     ``trusted`` holds doc_ids. The corpus counts are scaled to the size of the
-    trusted ones and ``prior`` is added to both, so a term with few trusted
+    trusted ones and ``prior`` is added to both, so a bucket with few trusted
     occurrences to be expected stays near 0. Without trusted words there are no rows.
     """
     shared_root(docs.sparkSession)
@@ -47,10 +56,10 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, prior: float = 5.0) -> DataF
     marked = docs.select("doc_id", "text").join(sized(ids), F.col("doc_id") == F.col("_id"), "left") \
         .withColumn("good", F.col("_id").isNotNull().cast("long"))
     counts = (_hashed(marked, "good").select("good", F.explode(_terms(F.col("h"))).alias("term"))
-              .groupBy("term").agg(F.count("*").alias("n"), F.sum("good").alias("good")).checkpoint())
+              .groupBy(_bucket("term")).agg(F.count("*").alias("n"), F.sum("good").alias("good")).checkpoint())
     good, n = counts.agg(F.sum("good"), F.sum("n")).first()
     ratio = F.log((F.col("good") + prior) / (F.col("n") * ((good or 0) / (n or 1)) + prior))
-    return counts.where(F.lit(bool(good))).select("term", F.round(ratio / UNIT).cast("long").alias("ratio")) \
+    return counts.where(F.lit(bool(good))).select("bucket", F.round(ratio / UNIT).cast("long").alias("ratio")) \
         .where("ratio != 0")
 
 
@@ -93,9 +102,9 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, min_words: int = 50, max_
     plain += ["n_words", "n_repeat_words"]
     # Equal rows are scored together and then dealt out again.
     terms = _repeated(hashed, [*plain[:-1], "_text", "h"]).select(
-        *plain, "_text", F.explode_outer(_terms(F.col("h"))).alias("term"))
+        *plain, "_text", F.explode_outer(_terms(F.col("h"))).alias("term")).withColumn("bucket", _bucket("term"))
     size = F.greatest(2 * F.col("n_words") - 1, F.lit(1))
-    scored = (terms.join(sized(log_ratios(docs, trusted)), "term", "left").groupBy(*plain, "_text")
+    scored = (terms.join(sized(log_ratios(docs, trusted)), "bucket", "left").groupBy(*plain, "_text")
               .agg(F.coalesce(F.sum("ratio"), F.lit(0)).alias("_sum"), F.count("*").alias("_terms"))
               .withColumn("score", F.col("_sum") * UNIT / F.col("_terms"))
               .withColumn("_copy", F.explode(F.sequence(F.lit(1), (F.col("_terms") / size).cast("int")))))
