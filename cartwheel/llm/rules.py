@@ -16,15 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.text import BREAKS, words
+from cartwheel.llm.text import BREAKS, WORD, words
 from cartwheel.operators.sizing import sized
 from cartwheel.session import shared_root
 
 BUCKETS = 1_000_000
 #: Log ratios are added up as whole numbers of this size, so that order does not count.
 UNIT = 1e-9
-SYMBOLS = "#*$%&|<>"
-WHITE = " \t\n\x0b\x0c\r"
+SYMBOLS = "[#*$%&|<>]"
 
 
 def _hashed(docs: DataFrame, *keep: str) -> DataFrame:
@@ -91,12 +90,11 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, min_words: int = 50, max_
     empty. ``trusted`` names the trusted documents by doc_id.
     """
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, WHITE, "") != "")
-    count = lambda characters: (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
     plain = ["doc_id", "word_chars", "n_symbols", "n_dup_lines"]
     measured = docs.select(
         "doc_id", "text", F.length(F.regexp_replace(text, BREAKS, "")).cast("long").alias("word_chars"),
-        count(SYMBOLS).alias("n_symbols"), lines.alias("_lines"), F.xxhash64(text).alias("_text")).withColumn(
+        F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"), lines.alias("_lines"), F.xxhash64(text).alias("_text")).withColumn(
         "n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
     hashed = _hashed(measured, *plain, "_text").withColumn("n_words", F.size("h").cast("long"))
     plain += ["n_words", "n_repeat_words"]
