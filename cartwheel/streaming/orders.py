@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,12 @@ ORDER_COLUMNS = S.SCHEMAS[S.ORDERS].fieldNames()
 
 
 def upsert_orders(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
-                  files_per_batch: int | None = None) -> None:
+                  files_per_batch: int | None = None, after: Callable[[int], None] | None = None) -> None:
     """Stream the order files of ``landing`` into the keyed orders table at
     ``table_root``: a later row with the same order_id replaces the earlier
     one. Each batch keeps only the last arrival of each order_id, so the table
-    grows by changed keys, not by rows."""
+    grows by changed keys, not by rows. ``after`` is called with the number of
+    each stored batch, for example to compact the table."""
     stream = landing_stream(spark, landing, S.ORDERS, S.SCHEMAS[S.ORDERS], files_per_batch)
     write = batch_writer(table_root)
 
@@ -28,6 +31,8 @@ def upsert_orders(spark: SparkSession, landing: str, table_root: str, checkpoint
                 .select(*[F.col(f"v.{c}").alias(c) for c in ORDER_COLUMNS],
                         F.col("v._arrival").alias("_arrival")))
         write(rows, batch_id)
+        if after:
+            after(batch_id)
 
     run_to_end(stream, latest_of_batch, checkpoint)
 
@@ -35,7 +40,7 @@ def upsert_orders(spark: SparkSession, landing: str, table_root: str, checkpoint
 def read_orders_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The keyed orders table: the latest version of each order."""
     values = [c for c in ORDER_COLUMNS if c != "order_id"]
-    latest = latest_by_key(spark, table_root, ["order_id"], values, F.col("_arrival"))
+    latest = latest_by_key(spark, table_root, ["order_id"], values, "_arrival")
     return latest.select(*ORDER_COLUMNS)
 
 
