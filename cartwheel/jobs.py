@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel import Shop
 from cartwheel import schema as S
 from cartwheel.plans import (
-    baskets, customers, lines, orders, payments, products, recommendations, segments, settlement,
+    baskets, cube, customers, lines, orders, payments, products, recommendations, segments, settlement,
 )
 from cartwheel.session import fresh_folder
 from cartwheel.sources import synthetic
@@ -334,6 +334,12 @@ def customer_summary(
     return store.store_table(df, root or fresh_folder(spark, "tables"), "customer_summary")[0]
 
 
+def sales_cube(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Build and store the cube of sales; returns the stored rows."""
+    df = cube.sales_cube(_shop(spark, folder))
+    return store.store_table(df, root or fresh_folder(spark, "tables"), "sales_cube")[0]
+
+
 def enriched_order_lines(
         spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build and store the wide sales table; returns the stored rows."""

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from cartwheel import jobs
-from cartwheel.plans import baskets, customers, orders, payments, products, settlement
+from cartwheel.plans import baskets, cube, customers, orders, payments, products, settlement
 from tests.conftest import data_dir, normalise, spark_rows, sql_rows
 
 CASES = [
@@ -68,6 +68,7 @@ CASES = [
     (jobs.payment_attempts_per_order, settlement.PAYMENT_ATTEMPTS_PER_ORDER_SQL),
     (jobs.category_revenue_yoy, products.CATEGORY_REVENUE_YOY_SQL),
     (jobs.basket_size_by_segment, customers.BASKET_SIZE_BY_SEGMENT_SQL),
+    (jobs.sales_cube, cube.SALES_CUBE_SQL),
     (jobs.bought_together, baskets.BOUGHT_TOGETHER_SQL),
 ]
 
