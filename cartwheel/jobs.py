@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel import Shop
 from cartwheel import schema as S
 from cartwheel.plans import (
-    baskets, cube, customers, lines, orders, payments, products, recommendations, segments, settlement,
+    baskets, cube, customers, forecast, lines, orders, payments, products, recommendations, segments, settlement,
 )
 from cartwheel.session import fresh_folder
 from cartwheel.sources import synthetic
 from cartwheel.streaming import orders as stream_orders
 from cartwheel.streaming import payments as stream_payments
+from cartwheel.streaming import unpaid
 from cartwheel.warehouse import checks, csv, load, quarantine, store, suite
 
 
@@ -264,6 +265,11 @@ def recommend_items(spark: SparkSession, folder: str) -> DataFrame:
     return recommendations.recommend_items(_shop(spark, folder))
 
 
+def predict_buyer_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """What each buyer is expected to spend in the second half of 2024."""
+    return forecast.predict_buyer_spend(_shop(spark, folder).orders)
+
+
 def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.bought_together(_shop(spark, folder))
 
@@ -385,6 +391,14 @@ def stream_payment_outcomes_hourly(
     return stream_payments.read_hourly_payment_outcomes(spark, f"{work}/table")
 
 
+def stream_unpaid_orders(
+        spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Orders that were not paid within 72 hours, from both streams."""
+    work = root or fresh_folder(spark, "stream-unpaid")
+    unpaid.match_payments_stream(spark, folder, f"{work}/table", f"{work}/checkpoint")
+    return unpaid.read_unpaid_orders(spark, f"{work}/table")
+
+
 # Synthetic data, sized like the tables of the folder, with their places and categories.
 def _sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return load.row_counts(_shop(spark, folder))
