@@ -1,9 +1,12 @@
 """Mixing sources to target weights by whole blocks of words.
 
+Sources get equal blocks of words one by one, each block going to the source with
+the highest quotient of its target and twice the blocks it has, plus one.
+
 The documents are dealt into shards by a hash of their id. In a shard, each
 source's documents form one run of words that is cut into equal blocks. Its quota
-of words is what the source's target has grown by over the run, the words of all
-earlier shards included, so that remainders carry over from shard to shard. The
+is what the words granted to the source have grown by over the run, the words of
+all earlier shards included, so that remainders carry over from shard to shard. The
 quota is filled with whole copies of the run and then with blocks in a seeded
 order, the last of them cut to what is left.
 Shards depend on ids alone, so a rerun takes the same words however the table
@@ -25,7 +28,8 @@ from cartwheel.llm.text import count_words, mix, seeds, slices, word_spans
 from cartwheel.operators.sizing import sized
 from cartwheel.session import shared_root
 
-SHARD_ROWS = 4000
+#: A shard is dealt so many rows or words on average, whichever are fewer.
+SHARD_ROWS, SHARD_WORDS = 4000, 1_000_000
 ADDED = (StructType().add("source_size", LongType()).add("target", DoubleType()).add("copies", LongType())
          .add("ranges", ArrayType(LongType())).add("taken", LongType()))
 
@@ -52,14 +56,29 @@ def targets(sizes: dict[str | None, int], weights: Sequence[float], total: float
 
 def apportion(demand: np.ndarray, seats: int) -> np.ndarray:
     """``seats`` given one by one to the highest quotient demand / (2 * had + 1);
-    equal quotients go to the first."""
+    equal quotients go to the first. Rounded shares are at most half a seat per
+    party away from that, so only the difference is given out or taken back."""
     if seats <= 0 or demand.sum() <= 0:
         return np.zeros(len(demand), np.int64)
-    likely = (2 * demand * seats / demand.sum()).astype(np.int64) + len(demand) + 5
-    party = np.repeat(np.arange(len(demand)), likely)
-    had = np.arange(len(party)) - np.repeat(np.cumsum(likely) - likely, likely)
-    order = np.lexsort((party, -demand[party] / (2 * had + 1)))[:seats]
-    return np.bincount(party[order], minlength=len(demand))
+    had = np.floor(demand * (seats / demand.sum()) + 0.5).astype(np.int64)
+    while (missing := seats - int(had.sum())) > 0:
+        had[np.argmax(demand / (2 * had + 1))] += 1
+    for _ in range(-missing):
+        last = np.where(had > 0, demand / np.maximum(2 * had - 1, 1), np.inf)
+        had[len(last) - 1 - np.argmin(last[::-1])] -= 1
+    return had
+
+
+def grants(goal: dict[str | None, float], sizes: dict[str | None, int], most: float, block: int) -> dict[str | None, int]:
+    """Words that each source gives. A source whose target is all that it may give
+    gives that; the others share the rest by whole blocks. What is left of the last
+    block goes to the source that is next in turn."""
+    full = {s: int(most * sizes[s]) for s in goal if goal[s] >= most * sizes[s]}
+    rest = [s for s in goal if s not in full]
+    demand = np.array([goal[s] for s in rest], float)
+    blocks, left = divmod(round(demand.sum()), block)
+    given, following = apportion(demand, blocks), apportion(demand, blocks + 1)
+    return full | {s: min(int(n * block + (m - n) * left), int(most * sizes[s])) for s, n, m in zip(rest, given, following)}
 
 
 def _take(words: int, quota: int, block: int, seed: int) -> tuple[int, np.ndarray]:
@@ -85,8 +104,11 @@ def mixture(docs: DataFrame, weights: Sequence[float], total: float = 1.5, most:
     often the row is taken whole), ranges (the words taken once more, as [first,
     end) pairs) and taken (the words in all). A row gives at most ``most`` times
     its words, ``most`` being a whole number. The totals of all sources, one row
-    each, pass through the driver. Repeated rows count as rows of their own.
+    each, pass through the driver. Repeated rows count as rows of their own, null
+    is a source like any other, and a null size counts as 0. Columns of ``docs``
+    that have the added names are replaced. An empty table gives an empty result.
     """
+    docs = docs.drop(*ADDED.names).withColumn("size", F.coalesce(F.col("size").cast("long"), F.lit(0).cast("long")))
     return _deal(docs, weights, total, most, block, seed, StructType([*docs.schema.fields, *ADDED.fields]), None)
 
 
@@ -96,7 +118,8 @@ def _deal(docs: DataFrame, weights: Sequence[float], total: float, most: float,
     totals = docs.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     sizes = {r["source"]: r["size"] for r in totals}
     goal = targets(sizes, weights, total, most)
-    shards = max(1, -(-sum(r["n"] for r in totals) // SHARD_ROWS))
+    granted = grants(goal, sizes, most, block)
+    shards = max(1, -(-sum(r["n"] for r in totals) // SHARD_ROWS), -(-sum(sizes.values()) // SHARD_WORDS))
     rank = {s: i for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
 
     def fill(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
@@ -115,7 +138,7 @@ def _deal(docs: DataFrame, weights: Sequence[float], total: float, most: float,
             if not ends[-1]:
                 continue
             run = int(ends[-1])
-            due = [int(goal[name] * (w / sizes[name]) + 0.5) for w in (before, before + run)]
+            due = [granted[name] * w // sizes[name] for w in (before, before + run)]
             whole, again = _take(run, min(due[1] - due[0], int(most) * run), block, seed + 1_000_003 * key[0].as_py() + s)
             copies[mine] = np.where(size[mine] > 0, whole, 0)
             taken[mine] = whole * size[mine]
