@@ -4,8 +4,8 @@ All rows form one node. Every level splits each node in two at the weighted
 median of its widest dimension, so shards hold documents that resemble each
 other in source, language or length. A median is found by counting bytes per
 range of the dimension and refining the range that holds it; no task sorts a
-node. Equal texts are placed together, unless they weigh so much that they
-have to be spread.
+node. Equal texts are placed together: a group that weighs a good part of a
+shard gets its place first, and the tree then fills the room that is left.
 """
 
 from __future__ import annotations
@@ -14,35 +14,57 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from cartwheel.llm.positions import running_totals
+from cartwheel.operators.sizing import sized
 from cartwheel.session import shared_root
 
 #: A sort key has three digits of this many bits: half for the value, half for breaking ties.
 BITS = 16
-#: Equal texts are spread once they weigh more than this part of a shard.
+#: Equal texts are placed before all others once they weigh more than this part of
+#: a shard, so there are at most 16 such groups a shard.
 LUMP = 1 / 16
 
 
-def _coordinate(docs: DataFrame, name: str) -> Column:
-    """A number that sorts as the column does: strings by their first seven bytes."""
-    if docs.schema[name].dataType.typeName() == "string":
-        head = F.rpad(F.hex(F.substring(F.encode(F.coalesce(name, F.lit("")), "UTF-8"), 1, 7)), 14, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+def _with_coordinate(docs: DataFrame, name: str, to: str) -> DataFrame:
+    """``docs`` with ``to``, a number that sorts as the column does: for strings,
+    how many of the column's values come before."""
+    if docs.schema[name].dataType.typeName() != "string":
+        return docs.withColumn(to, F.coalesce(F.col(name).cast("double"), F.lit(0.0)))
+    values = docs.where(F.col(name).isNotNull()).select(F.col(name).alias("_value")).distinct().orderBy("_value")
+    ranks = running_totals(values.select("_value", F.lit("all").alias("_all"), F.lit(1).cast("long").alias("_one")),
+                           "_all", "_one").select("_value", "before").checkpoint()
+    return (docs.join(sized(ranks), F.col(name) == F.col("_value"), "left")
+            .withColumn(to, F.coalesce(F.col("before") + 1, F.lit(0)).cast("double")).drop("_value", "before"))
 
 
-def _split(units: DataFrame, width: int, spans: list[float]) -> DataFrame:
-    """``units`` with each node's number doubled, plus 1 for its upper half."""
+def place_groups(weights: list[float], shards: int, share: float) -> tuple[list[int | None], list[float]]:
+    """A shard for each group, heaviest first into the emptiest shard, None where
+    no shard has room for it; and the room left in each shard of size ``share``."""
+    places, room = [None] * len(weights), [share] * shards
+    for i in sorted(range(len(weights)), key=lambda i: (-weights[i], i)):
+        emptiest = max(range(shards), key=lambda s: (room[s], -s))
+        if weights[i] <= room[emptiest]:
+            places[i] = emptiest
+            room[emptiest] -= weights[i]
+    return places, room
+
+
+def _split(units: DataFrame, width: int, spans: list[float], room: list[float]) -> DataFrame:
+    """``units`` with each node's number doubled, plus 1 for its upper part. The
+    parts weigh as the ``room`` below them, given per node of the next level."""
     dims = [f"d{i}" for i in range(width)]
     stats = units.groupBy("node").agg(F.sum("weight").alias("weight"), *(F.min(d).alias(f"lo_{d}") for d in dims),
                                       *(F.max(d).alias(f"hi_{d}") for d in dims)).collect()
     spark, chosen = units.sparkSession, []
     for r in stats:
+        lower, upper = room[2 * r["node"]:2 * r["node"] + 2]
+        part = min(lower / ((lower + upper) or 1), 1 - 1e-9)
         widest = max(range(width), key=lambda i: ((r[f"hi_d{i}"] - r[f"lo_d{i}"]) / (spans[i] or 1), -i))
         chosen.append((r["node"], widest, r[f"lo_d{widest}"], (r[f"hi_d{widest}"] - r[f"lo_d{widest}"]) or 1.0,
-                       r["weight"] / 2))
-    plan = F.broadcast(spark.createDataFrame(chosen, "node long, dim int, lo double, span double, half double"))
+                       r["weight"] * part))
+    plan = F.broadcast(spark.createDataFrame(chosen, "node long, dim int, lo double, span double, below double"))
     value = F.element_at(F.array(*dims), F.col("dim") + 1)
     keyed = units.join(plan, "node").withColumn(
         "key", (F.floor((value - F.col("lo")) / F.col("span") * (2 ** 24 - 1)) * 2 ** 24).cast("long")
@@ -74,32 +96,51 @@ def shard(docs: DataFrame, shards: int, dimensions: list[str]) -> DataFrame:
     Returns doc_id; size, the text's UTF-8 bytes plus 1 for a separator (a null
     text has none); text_crc32; shard; and slot, the place in the shard, gapless
     from 0. ``dimensions`` are number or string columns; nulls sort first.
-    Equal texts share a shard while they weigh at most 1/16 of one. An empty
-    table gives an empty result. Other columns are ignored.
+    Equal texts share a shard as long as one has room for them, the heaviest
+    groups choosing first; only others are spread. A text is never cut, so one
+    that is longer than a shard makes its shard larger. An empty table gives an
+    empty result. Other columns are ignored.
     """
     levels = round(math.log2(shards))
     if 2 ** levels != shards:
         raise ValueError("shards must be a power of two")
     shared_root(docs.sparkSession)
+    dims = [f"d{i}" for i in range(len(dimensions))]
     text = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
     rows = docs.select(
         "doc_id", (F.length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.struct(F.crc32(text), F.xxhash64(text), F.length(text)).alias("text_key"),
-        *(_coordinate(docs, c).alias(f"d{i}") for i, c in enumerate(dimensions))).checkpoint()
-    dims = [f"d{i}" for i in range(len(dimensions))]
+        *(F.col(c).alias(f"_own_{d}") for c, d in zip(dimensions, dims))).checkpoint()
+    for d in dims:
+        rows = _with_coordinate(rows, f"_own_{d}", d)
+    rows = rows.drop(*(f"_own_{d}" for d in dims))
     whole = rows.agg(F.sum("size").alias("size"), *((F.max(d) - F.min(d)).alias(d) for d in dims)).first()
-    lump = max(1.0, (whole["size"] or 0) / shards * LUMP)
-    units = (rows.groupBy("text_key").agg(F.sum("size").alias("weight"), F.min(F.struct("doc_id", *dims)).alias("first"))
-             .withColumn("parts", F.ceil(F.col("weight") / lump).cast("int"))
+    share = (whole["size"] or 0) / shards
+    lump = max(1.0, share * LUMP)
+    groups = (rows.groupBy("text_key").agg(F.sum("size").alias("weight"), F.count("*").alias("copies"),
+                                           F.min(F.struct("doc_id", *dims)).alias("first")).checkpoint())
+    heavy = groups.where((F.col("weight") > lump) & (F.col("copies") > 1)).select("text_key", "weight") \
+        .orderBy(F.desc("weight"), "text_key").collect()
+    chosen, room = place_groups([r["weight"] for r in heavy], shards, share)
+    known = F.broadcast(docs.sparkSession.createDataFrame(
+        [(r["text_key"], s) for r, s in zip(heavy, chosen)], groups.select("text_key").schema.add("place", IntegerType())))
+    units = (groups.join(known, "text_key", "left_anti").withColumn("parts", F.lit(1))
+             .unionByName(groups.join(known.where("place IS NULL").drop("place"), "text_key", "left_semi")
+                          .withColumn("parts", F.least(F.ceil(F.col("weight") / lump), "copies").cast("int")))
              .select("text_key", (F.col("weight") / F.col("parts")).alias("weight"),
                      F.explode(F.sequence(F.lit(1), "parts")).alias("part"), *(f"first.{d}" for d in dims))
              .select("text_key", "weight", F.xxhash64("text_key", "part").alias("tie"),
                      F.lit(0).cast("long").alias("node"), *dims))
     if whole["size"]:
-        for _ in range(levels):
-            units = _split(units, len(dims), [whole[d] for d in dims])
+        for level in range(1, levels + 1):
+            below = shards >> level
+            units = _split(units, len(dims), [whole[d] for d in dims],
+                           [sum(room[i:i + below]) for i in range(0, shards, below)])
     places = units.groupBy("text_key").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    placed = (rows.join(places, "text_key")
+    # Heavy groups hold many rows of one key: their few places are broadcast.
+    spread = F.broadcast(places.join(known, "text_key", "left_semi").unionByName(
+        known.where("place IS NOT NULL").select("text_key", F.array(F.col("place").cast("long")).alias("nodes"))))
+    placed = (rows.join(known, "text_key", "left_anti").join(places, "text_key").unionByName(rows.join(spread, "text_key"))
               .select("doc_id", "size", "text_crc32", F.lit(1).cast("long").alias("_one"),
                       F.expr("nodes[cast(pmod(xxhash64(doc_id), size(nodes)) as int)]").cast("int").alias("shard")))
     return running_totals(placed, "shard", "_one").withColumnRenamed("before", "slot").drop("_one")

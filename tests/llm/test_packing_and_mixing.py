@@ -8,9 +8,9 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from cartwheel.llm.mixing import apportion, mix_documents, mixture, targets
+from cartwheel.llm.mixing import apportion, grants, mix_documents, mixture, targets
 from cartwheel.llm.packing import pack
-from cartwheel.llm.sharding import shard
+from cartwheel.llm.sharding import place_groups, shard
 from tests.llm.corpus_rows import corpus, empty, prose
 
 
@@ -85,6 +85,33 @@ def test_apportionment_takes_the_highest_quotients():
     assert apportion(np.array([0.0, 0.0]), 3).tolist() == [0, 0]
 
 
+def test_apportionment_equals_one_block_at_a_time():
+    draw = np.random.default_rng(5)
+    for parties in (1, 2, 3, 9, 40):
+        demand = np.round(draw.pareto(1, parties) * 100) * (draw.random(parties) < 0.9)
+        had = np.zeros(parties, int)
+        for seats in range(1, 200 * bool(demand.sum())):
+            had[np.argmax(demand / (2 * had + 1))] += 1
+            assert apportion(demand, seats).tolist() == had.tolist()
+    assert apportion(np.array([3.0, 1.0]), 4 * 10 ** 10).tolist() == [3 * 10 ** 10, 10 ** 10]
+
+
+def test_grants_are_whole_blocks_but_for_one_and_full_sources():
+    got = grants({"a": 200.0, "b": 1000.0, None: 530.0}, {"a": 100, "b": 5000, None: 900}, 2, 64)
+    assert got["a"] == 200 and got["b"] + got[None] == 1530 and {got["b"] % 64, got[None] % 64} == {0, 1530 % 64}
+    assert abs(got["b"] - 1000) <= 64
+
+
+def test_mixture_of_rows_with_nulls_and_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "a", 100, "x"), (1, "a", 100, "x"), (2, None, None, "y"), (3, None, 50, None)],
+                                 "doc_id long, source string, size long, target string")
+    got = mixture(docs, (1,)).collect()
+    assert len(got) == 4 and {r.target for r in got if r.source is None} == {100.0}
+    assert sorted((r.doc_id, r["size"]) for r in got) == [(1, 100), (1, 100), (2, 0), (3, 50)]
+    assert sum(r.taken for r in got) == 375
+    assert mixture(docs.limit(0), (1,)).count() == 0
+
+
 def test_mixture_meets_its_targets_whatever_the_partitions(spark):
     rows = [(i, f"s{i % 3}", 50 + i % 300) for i in range(3000)] + [(3000, None, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
@@ -144,3 +171,31 @@ def test_a_text_that_fills_the_table_is_spread(spark):
         size[r.shard] += r.size
     assert len(size) == 4 and max(size.values()) < 1.15 * min(size.values())
     assert shard(docs.limit(0), 4, ["doc_id"]).count() == 0
+
+
+def test_equal_texts_stay_together_where_a_shard_has_room(spark):
+    rows = [(i, "copy " * 100 if i < 60 else prose(i, 60), f"https://example.com/{i % 90:03d}") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, url string")
+    half = sum(len(t) + 1 for _, t, _ in rows) / 8
+    assert 0.3 < 60 * 501 / half < 1
+    size, places = Counter(), defaultdict(set)
+    for r in shard(docs, 8, ["url"]).collect():
+        size[r.shard] += r.size
+        places[rows[r.doc_id][1]].add(r.shard)
+    assert all(len(p) == 1 for p in places.values())
+    assert len(size) == 8 and max(size.values()) < 1.05 * min(size.values())
+
+
+def test_strings_are_compared_as_a_whole(spark):
+    rows = [(i, prose(i, 40), f"https://example.com/{i % 2}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, url string")
+    sides = defaultdict(Counter)
+    for r in shard(docs, 2, ["url"]).collect():
+        sides[r.shard][r.doc_id % 2] += 1
+    assert all(max(c.values()) > 0.95 * sum(c.values()) for c in sides.values())
+
+
+def test_heavy_groups_choose_the_emptiest_shard():
+    places, room = place_groups([50, 90, 80, 60], 2, 150)
+    assert places == [0, 0, 1, 1] and room == [10, 10]
+    assert place_groups([90, 90, 90], 2, 100) == ([0, 1, None], [10, 10])
