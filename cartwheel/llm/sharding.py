@@ -11,13 +11,13 @@ shard gets its place first, and the tree then fills the room that is left.
 from __future__ import annotations
 
 import math
+import os
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from cartwheel.llm.positions import running_totals
-from cartwheel.operators.sizing import sized
 from cartwheel.session import shared_root
 
 #: A sort key has three digits of this many bits: half for the value, half for breaking ties.
@@ -27,16 +27,15 @@ BITS = 16
 LUMP = 1 / 16
 
 
-def _with_coordinate(docs: DataFrame, name: str, to: str) -> DataFrame:
-    """``docs`` with ``to``, a number that sorts as the column does: for strings,
-    how many of the column's values come before."""
-    if docs.schema[name].dataType.typeName() != "string":
-        return docs.withColumn(to, F.coalesce(F.col(name).cast("double"), F.lit(0.0)))
-    values = docs.where(F.col(name).isNotNull()).select(F.col(name).alias("_value")).distinct().orderBy("_value")
-    ranks = running_totals(values.select("_value", F.lit("all").alias("_all"), F.lit(1).cast("long").alias("_one")),
-                           "_all", "_one").select("_value", "before").checkpoint()
-    return (docs.join(sized(ranks), F.col(name) == F.col("_value"), "left")
-            .withColumn(to, F.coalesce(F.col("before") + 1, F.lit(0)).cast("double")).drop("_value", "before"))
+def _coordinates(docs: DataFrame, names: list[str]) -> list[Column]:
+    """Per column a number that sorts as it does: for strings, the first seven
+    bytes after what all values begin with."""
+    text = {n: F.encode(n, "UTF-8") for n in names if docs.schema[n].dataType.typeName() == "string"}
+    ends = docs.agg(F.lit(0), *(f(v) for v in text.values() for f in (F.min, F.max))).first()[1:]
+    shared = {n: len(os.path.commonprefix([bytes(v or b"") for v in ends[2 * i:2 * i + 2]])) for i, n in enumerate(text)}
+    head = {n: F.rpad(F.hex(F.substring(F.coalesce(v, F.lit(b"")), shared[n] + 1, 7)), 14, "0") for n, v in text.items()}
+    return [F.conv(head[n], 16, 10).cast("double") if n in text else F.coalesce(F.col(n).cast("double"), F.lit(0.0))
+            for n in names]
 
 
 def place_groups(weights: list[float], shards: int, share: float) -> tuple[list[int | None], list[float]]:
@@ -110,10 +109,7 @@ def shard(docs: DataFrame, shards: int, dimensions: list[str]) -> DataFrame:
     rows = docs.select(
         "doc_id", (F.length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.struct(F.crc32(text), F.xxhash64(text), F.length(text)).alias("text_key"),
-        *(F.col(c).alias(f"_own_{d}") for c, d in zip(dimensions, dims))).checkpoint()
-    for d in dims:
-        rows = _with_coordinate(rows, f"_own_{d}", d)
-    rows = rows.drop(*(f"_own_{d}" for d in dims))
+        *(c.alias(d) for c, d in zip(_coordinates(docs, dimensions), dims))).checkpoint()
     whole = rows.agg(F.sum("size").alias("size"), *((F.max(d) - F.min(d)).alias(d) for d in dims)).first()
     share = (whole["size"] or 0) / shards
     lump = max(1.0, share * LUMP)
@@ -136,11 +132,9 @@ def shard(docs: DataFrame, shards: int, dimensions: list[str]) -> DataFrame:
             below = shards >> level
             units = _split(units, len(dims), [whole[d] for d in dims],
                            [sum(room[i:i + below]) for i in range(0, shards, below)])
-    places = units.groupBy("text_key").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    # Heavy groups hold many rows of one key: their few places are broadcast.
-    spread = F.broadcast(places.join(known, "text_key", "left_semi").unionByName(
+    places = (units.groupBy("text_key").agg(F.sort_array(F.collect_list("node")).alias("nodes")).unionByName(
         known.where("place IS NOT NULL").select("text_key", F.array(F.col("place").cast("long")).alias("nodes"))))
-    placed = (rows.join(known, "text_key", "left_anti").join(places, "text_key").unionByName(rows.join(spread, "text_key"))
+    placed = (rows.join(places, "text_key")
               .select("doc_id", "size", "text_crc32", F.lit(1).cast("long").alias("_one"),
                       F.expr("nodes[cast(pmod(xxhash64(doc_id), size(nodes)) as int)]").cast("int").alias("shard")))
     return running_totals(placed, "shard", "_one").withColumnRenamed("before", "slot").drop("_one")

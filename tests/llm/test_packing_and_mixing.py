@@ -186,7 +186,7 @@ def test_equal_texts_stay_together_where_a_shard_has_room(spark):
     assert len(size) == 8 and max(size.values()) < 1.05 * min(size.values())
 
 
-def test_strings_are_compared_as_a_whole(spark):
+def test_strings_are_compared_where_they_differ(spark):
     rows = [(i, prose(i, 40), f"https://example.com/{i % 2}") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, url string")
     sides = defaultdict(Counter)
