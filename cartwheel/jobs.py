@@ -421,8 +421,9 @@ def gen_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gen_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    n = _sizes(spark, folder)
-    return synthetic.gen_order_items(spark, n[S.ORDERS], n[S.PRODUCTS])
+    """New lines for the stored orders, of items in the stored catalogue."""
+    shop = _shop(spark, folder)
+    return synthetic.gen_lines_for(shop.orders, shop.products)
 
 
 def gen_orders(spark: SparkSession, folder: str) -> DataFrame:

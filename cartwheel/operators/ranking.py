@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,21 @@ def top_k(df: DataFrame, n: int, *order: Column | str) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
+def numbered(df: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """``df`` with the column ``name``: each row's place in ``order``, from 1.
+
+    Rows are sorted and counted partition by partition; one count per partition
+    reaches the driver, and no task sees more than its own partition."""
+    rows = checkpointed(df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()))
+    part = F.shiftright("_row_id", _LOCAL_BITS)
+    counts = rows.groupBy(part.alias("_part")).agg(F.count("*").alias("c")).orderBy("_part").collect()
+    before = accumulate((r["c"] for r in counts), initial=1)
+    starts = df.sparkSession.createDataFrame([(r["_part"], b) for r, b in zip(counts, before)], "_part long, _start long")
+    local = F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    return (rows.withColumn("_part", part).join(F.broadcast(starts), "_part")
+            .select(*df.columns, (F.col("_start") + local).alias(name)))
+
+
 def first_rows(df: DataFrame, n: int, *order: Column | str) -> DataFrame:
     """The first ``n`` rows of ``df`` in ``order``, for any ``n``.
 

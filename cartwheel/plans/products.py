@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel import Shop
-from cartwheel.functions import as_double, month_start, ratio
+from cartwheel.functions import as_double, ratio
 from cartwheel.operators.ranking import top_k
-from cartwheel.plans.rollups import order_line_rollup, order_multiplicity
+from cartwheel.plans.rollups import item_sales_rollup, order_line_rollup
 
 asc = F.asc_nulls_last
 desc = F.desc_nulls_last
@@ -25,11 +25,8 @@ desc = F.desc_nulls_last
 def _item_revenue_on_status(shop: Shop, status: str) -> DataFrame:
     """product_id and revenue: line_amount summed over every pairing of a line
     with an order row of ``status`` (repeated order rows repeat the line)."""
-    copies = order_multiplicity(shop.orders, status)
-    return (shop.items.select("order_id", "product_id", "line_amount")
-            .join(copies, "order_id")
-            .groupBy("product_id")
-            .agg(F.sum(F.col("line_amount") * F.col("copies")).alias("revenue")))
+    return (item_sales_rollup(shop).where(F.col("status") == status)
+            .groupBy("product_id").agg(F.sum("revenue").alias("revenue")))
 
 
 def top_products_delivered(shop: Shop, status: str = "delivered", n: int = 10) -> DataFrame:
@@ -128,11 +125,7 @@ GROUP BY num_items ORDER BY num_items
 
 
 def _category_month_revenue(shop: Shop) -> DataFrame:
-    months = shop.orders.select("order_id", month_start("order_date").alias("month"))
-    per_item_month = (shop.items.select("order_id", "product_id", "line_amount")
-                      .join(months, "order_id")
-                      .groupBy("month", "product_id")
-                      .agg(F.sum("line_amount").alias("revenue")))
+    per_item_month = item_sales_rollup(shop).groupBy("month", "product_id").agg(F.sum("revenue").alias("revenue"))
     return (per_item_month.join(shop.products.select("product_id", "category"), "product_id")
             .groupBy("month", "category").agg(F.sum("revenue").alias("revenue")))
 

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.functions import month_start
 from cartwheel.sources.tables import Shop
 
 BUYERS = "orders_per_user"
 ORDER_LINES = "line_sums_per_order"
+ITEM_SALES = "revenue_per_item"
 
 
 def orders_per_user(orders: DataFrame) -> DataFrame:
@@ -40,12 +42,12 @@ def line_sums_per_order(items: DataFrame) -> DataFrame:
                  F.count("discount_pct").alias("discounted")))
 
 
-def order_multiplicity(orders: DataFrame, status: str | None = None) -> DataFrame:
-    """order_id and how many order rows carry it (optionally of one status):
-    the factor by which a join to the orders repeats a line."""
-    o = orders if status is None else orders.where(F.col("status") == status)
-    return (o.where(F.col("order_id").isNotNull())
-            .groupBy("order_id").agg(F.count("*").alias("copies")))
+def revenue_per_item(shop: Shop) -> DataFrame:
+    """month (of the order), status, product_id and revenue: line_amount summed
+    over every pairing of a line with an order row."""
+    orders = shop.orders.select("order_id", "status", month_start("order_date").alias("month"))
+    return (shop.items.select("order_id", "product_id", "line_amount").join(orders, "order_id")
+            .groupBy("month", "status", "product_id").agg(F.sum("line_amount").alias("revenue")))
 
 
 def buyer_rollup(shop: Shop) -> DataFrame:
@@ -56,3 +58,8 @@ def buyer_rollup(shop: Shop) -> DataFrame:
 def order_line_rollup(shop: Shop) -> DataFrame:
     """:func:`line_sums_per_order` of the shop's lines, stored copy if attached."""
     return shop.rollup(ORDER_LINES, lambda s: line_sums_per_order(s.items))
+
+
+def item_sales_rollup(shop: Shop) -> DataFrame:
+    """:func:`revenue_per_item` of the shop, stored copy if attached."""
+    return shop.rollup(ITEM_SALES, revenue_per_item)

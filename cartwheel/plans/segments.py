@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from cartwheel import Shop
 from cartwheel.functions import days_between, ntz_literal
 from cartwheel.plans.rollups import orders_per_user
+from cartwheel.session import checkpointed
 
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1)
+MAX_ROUNDS = 40
 # Segment names, from the best cluster (recent, frequent, high spend) down.
 SEGMENT_NAMES = ["Champions", "Loyal", "Promising", "Needs attention", "At risk",
                  "Hibernating", "Lost"]
@@ -42,7 +45,7 @@ def rfm_customer_clusters(shop: Shop, k: int = 4, as_of: dt.datetime = DEFAULT_A
     Buyers without a dated order get the largest recency seen, so every buyer
     is assigned.
     """
-    feats = rfm_features(shop.orders, as_of)
+    feats = checkpointed(rfm_features(shop.orders, as_of))  # read by every step below
     worst = feats.agg(F.max("recency_days")).scalar()
     feats = feats.withColumn("recency_days",
                              F.coalesce("recency_days", worst, F.lit(0)).cast("bigint"))
@@ -55,12 +58,13 @@ def rfm_customer_clusters(shop: Shop, k: int = 4, as_of: dt.datetime = DEFAULT_A
     vec = assembler.transform(prepared)
     scaler = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True,
                             withStd=True).fit(vec)
-    # k-means passes over the data once per iteration: keep the features
-    # cached while fitting only; the returned rows are recomputed lazily.
+    # k-means passes over the data once per iteration: keep them cached meanwhile.
     train = scaler.transform(vec).select("_x").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed,
-                       maxIter=40).fit(train)
+                       maxIter=MAX_ROUNDS).fit(train)
+        if model.summary.numIter >= MAX_ROUNDS:
+            logging.getLogger(__name__).warning("k-means stopped after %d rounds before it settled", MAX_ROUNDS)
     finally:
         train.unpersist()
     centres = model.clusterCenters()

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from cartwheel import schema as S
 from cartwheel.functions import ntz_literal
+from cartwheel.operators.ranking import numbered
+from cartwheel.operators.versions import last_stored
 from cartwheel.plans.lines import line_amount, roll_up_order_totals
 
 DEFAULT_SEED = 42
@@ -161,14 +163,26 @@ def gen_products(spark: SparkSession, categories: Groups, n: int = 50_000,
 
 def gen_order_items(spark: SparkSession, n_orders: int = 100_000, n_products: int = 50_000,
                     seed: int = DEFAULT_SEED) -> DataFrame:
-    """One to five lines for each of orders 1..``n_orders``: uniform item,
-    quantity 1-3, unit price 5.00-500.00, a discount of 0 (half), 5, 10 or 15
-    percent, and the line amount priced from them. Line ids are
-    (order_id - 1) x 5 + line number: unique, with gaps."""
-    o = F.col("id")
-    lines = (spark.range(1, n_orders + 1)
-             .select(o.alias("order_id"),
-                     pick_index(seed, "lines", o, 5).alias("_lines"))
+    """Lines (see :func:`_lines`) for orders 1..``n_orders`` of items 1..``n_products``."""
+    return _lines(spark.range(1, n_orders + 1).select(F.col("id").alias("order_id")), n_products, seed)
+
+
+def gen_lines_for(orders: DataFrame, products: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Lines (see :func:`_lines`) for the given orders, of items in the given
+    catalogue. A repeated order or item counts once; without items there are no
+    lines."""
+    catalogue = numbered(products.select("product_id").where("product_id IS NOT NULL").distinct(), "_n", "product_id")
+    lines = _lines(orders.select("order_id").where("order_id IS NOT NULL").distinct(), max(1, catalogue.count()), seed)
+    return (lines.withColumnRenamed("product_id", "_n").join(catalogue, "_n")
+            .select(*S.SCHEMAS[S.ORDER_ITEMS].fieldNames()))
+
+
+def _lines(orders: DataFrame, n_products: int, seed: int) -> DataFrame:
+    """One to five lines for each order_id: uniform item, quantity 1-3, unit
+    price 5.00-500.00, a discount of 0 (half), 5, 10 or 15 percent, and the line
+    amount priced from them. Line ids are (order_id - 1) x 5 + line number:
+    unique, with gaps."""
+    lines = (orders.select("order_id", pick_index(seed, "lines", F.col("order_id"), 5).alias("_lines"))
              .select("order_id", F.explode(F.sequence(F.lit(1), _one_based("_lines")))
                      .alias("line")))
     k = F.col("order_item_id")
@@ -229,10 +243,7 @@ def derive_payments(orders: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     when failed; the payment comes 0 to 72 whole hours after the order. Of an
     order stored more than once, the last row counts."""
     k = F.col("order_id")
-    last = F.max_by(F.struct("order_date", "status", "total_amount"), F.col("_at")).alias("last")
-    once = (orders.withColumn("_at", F.monotonically_increasing_id())
-            .groupBy("order_id").agg(last).select("order_id", "last.*"))
-    draws = once.select(
+    draws = last_stored(orders, "order_id").select(
         "order_id", "order_date", "status", "total_amount",
         pick_index(seed, "payment_status", k, 3).alias("_outcome"),
         pick_index(seed, "payment_delay", k, 73).cast("int").alias("_hours"))

@@ -77,12 +77,13 @@ ON_REQUEST = {"cohort_retention"}
 
 
 def share_rollups(shop: Shop, root: str) -> Shop:
-    """Store the per-buyer and per-order rollups once under ``root`` and
+    """Store the per-buyer, per-order and per-item rollups once under ``root`` and
     return the shop with them attached: the reports that need them then read
     these small tables instead of aggregating the orders and lines again."""
     shared = {
         rollups.BUYERS: rollups.orders_per_user(shop.orders),
         rollups.ORDER_LINES: rollups.line_sums_per_order(shop.items),
+        rollups.ITEM_SALES: rollups.revenue_per_item(shop),
     }
     stored = {name: store.store_table(df, root, name)[0] for name, df in shared.items()}
     return shop.with_tables(**stored)

@@ -68,3 +68,11 @@ def test_customer_summary_has_every_account(spark):
         (3, 1, 100.0, R.ts("2024-02-05 00:00:00"), R.ts("2024-02-05 00:00:00"), "Medium value"),
         (4, 1, 99.99, R.ts("2024-03-20 10:59:00"), R.ts("2024-03-20 10:59:00"), "Low value"),
         (5, 0, None, None, None, "No spend")]
+
+
+def test_enriched_lines_repeat_with_their_orders_and_leave_out_strays(spark):
+    shop = R.shop(spark, shop_orders=R.ORDERS + [R.ORDERS[4]], shop_order_items=R.ITEMS[7:] + [
+        (10, 99, 1, 1, None, None, D("1.00")), (11, 6, 99, 1, None, None, D("1.00")), (12, 6, None, 1, None, None, None)])
+    coat = (8, 5, 3, 1, D("100.00"), 3, R.ts("2024-02-05 00:00:00"), "shipped", "Clothing", "Winter")
+    lamp = (9, 6, 4, 1, D("99.99"), 4, R.ts("2024-03-20 10:59:00"), "delivered", "Home", "Light")
+    assert sorted(_rows(products.enriched_lines(shop))) == [coat, coat, lamp]

@@ -29,6 +29,28 @@ def test_an_order_stored_twice_is_paid_once_by_its_last_row(spark):
     assert [(r.order_id, r.payment_status, float(r.amount)) for r in got] == [(1, "paid", 7.0)]
 
 
+def test_an_order_in_several_files_is_paid_by_its_last_stored_row(spark, scratch_dir):
+    for name, status, total in (("a", "delivered", 7), ("b", "pending", 5), ("c", "shipped", 9)):
+        row = spark.sql(f"SELECT 1L AS order_id, 2L AS user_id, TIMESTAMP_NTZ'2024-01-01 00:00:00' AS order_date, "
+                        f"'{status}' AS status, CAST({total} AS decimal(12,2)) AS total_amount")
+        row.toPandas().to_parquet(f"{scratch_dir}/{name}.parquet", coerce_timestamps="us")
+    got = G.derive_payments(spark.read.parquet(scratch_dir)).collect()
+    assert [(r.order_id, r.payment_status, float(r.amount)) for r in got] == [(1, "paid", 9.0)]
+
+
+def test_lines_for_given_orders_use_given_items(spark):
+    orders = spark.createDataFrame([(i * 7,) for i in range(400)] + [(7,), (None,)], "order_id long")
+    products = spark.createDataFrame([(100_000 + 3 * i,) for i in range(20)] + [(100_000,), (None,)], "product_id long")
+    lines = G.gen_lines_for(orders, products)
+    assert lines.schema.simpleString() == S.SCHEMAS[S.ORDER_ITEMS].simpleString()
+    rows = lines.collect()
+    assert {r.order_id for r in rows} == {i * 7 for i in range(400)}
+    assert {r.product_id for r in rows} == {100_000 + 3 * i for i in range(20)}
+    assert len({r.order_item_id for r in rows}) == len(rows)
+    assert {tuple(r) for r in G.gen_lines_for(orders.repartition(3), products.repartition(5)).collect()} == set(map(tuple, rows))
+    assert G.gen_lines_for(orders, products.limit(0)).count() == 0
+
+
 def test_generated_shop_is_key_clean_and_consistent(spark):
     t = G.generate_shop(spark, PLACES, CATEGORIES, n_users=300, n_products=200, n_orders=2000, seed=7)
     for name, df in t.items():
