@@ -115,7 +115,8 @@ def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts per kind over the pattern
-    matches, their digest, and all spans."""
+    matches, their digest, all spans, credentials included, and their number."""
     found = personal_data(documents(spark, folder))
     count = lambda kind: F.regexp_count("base", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, KINDS), F.sha2("base", 256).alias("base_sha256"), "spans")
+    return found.select("doc_id", *map(count, KINDS), F.sha2("base", 256).alias("base_sha256"), "spans",
+                        F.regexp_count("spans", F.lit("[a-z]:")).cast("long").alias("n_spans"))

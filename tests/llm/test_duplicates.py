@@ -99,6 +99,25 @@ def test_a_shared_passage_stays_once_and_is_cut_elsewhere(spark):
     assert repeated_passages(empty(spark)).count() == 0
 
 
+def test_a_passage_inside_longer_sentences_is_found(spark):
+    shared = re.sub(r"[.,\n]", "", prose(7, 60)).replace("  ", " ")
+    rows = [(i, re.sub(r"[.,\n]", "", prose(50 + i, 12 + i)) + f" {shared} " + re.sub(r"[.,\n]", "", prose(80 + i, 15)))
+            for i in range(12)]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in got) == list(range(1, 12))
+    for r in got:
+        at = rows[r.doc_id][1].index(shared)
+        assert at <= r.start and r.end <= at + len(shared) and r.words >= 30 and r.first_doc_id == 0
+
+
+def test_a_passage_in_every_document_is_found_in_all_but_the_first(spark):
+    line = "This made-up notice stands in every single document of the table and has far more than the required words, " \
+        "so that all of its later copies are repeats to be removed from it."
+    docs = spark.range(3000).selectExpr("id AS doc_id", f"concat('n', id, ' begins here.\n{line}\nEnd of ', id) AS text")
+    got = repeated_passages(docs).collect()
+    assert {r.doc_id for r in got} == set(range(1, 3000)) and {r.first_doc_id for r in got} == {0}
+
+
 def test_short_phrases_and_recurring_single_words_are_left_alone(spark):
     shout = "THE!! AND!! OF!! " * 20
     rows = [(1, "Terms apply. " + shout), (2, "Terms apply. " + shout), (3, "Terms apply.")]

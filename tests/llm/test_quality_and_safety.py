@@ -121,6 +121,20 @@ def test_personal_data_is_found_alike_in_a_corpus_and_in_many_copies_of_it(spark
         assert {r.spans for r in found.where("doc_id = 100").collect()} == {"phone:5:17,phone:34:46"}
 
 
+def test_added_spans_pass_the_check_of_their_kind(spark):
+    # Invented numbers and keys.
+    key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
+    rows = [(i, f"Call +1 (555) 555-01{i:02d} now. Card 4111111111111111 from 192.0.2.{i} here.") for i in range(60)]
+    rows += [(200 + i, f'token = "{i:02d}{key[2:]}" or secret: {i:02d}{key[2:]}') for i in range(20)]
+    rows += [(100, "Des +1 (826) 555-4081 190.137.223.204 du"), (101, "no 4111111111111112 and 4111111111111112 again"),
+             (102, f'token = "{key}" and later {key} alone'), (103, "1" * 300_000 + " " + "a" * 300_000 + "@")]
+    got = {r.doc_id: r for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (got[100].base, got[100].spans) == ("ip:22:37", "phone:4:21,ip:22:37")
+    assert got[101].spans == got[103].spans == ""
+    assert (got[102].base, got[102].spans) == ("", "secret:9:49,secret:61:101")
+    assert personal_data(empty(spark)).count() == 0
+
+
 def test_message_passing_is_exact_on_a_chain():
     rng = np.random.default_rng(1)
     own, pair = rng.normal(size=(3, 5)), rng.normal(size=(2, 5, 5))
