@@ -89,7 +89,8 @@ def units(docs: DataFrame) -> DataFrame:
 def repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     """Every passage that an earlier document, or an earlier part of the same
     one, has already: doc_id, start, end (in characters, end exclusive), words,
-    and first_doc_id and first_start, where its first unit ranks first.
+    and first_doc_id and first_start, where its first unit of more than three
+    words ranks first.
 
     Where a passage starts or ends inside a sentence, a few words at that end
     may stay out of it. Documents without repeats have no row; null and empty
@@ -115,7 +116,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     return (runs.groupBy("doc_id", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
                  F.sum(F.when(F.col("words") > 3, F.col("words"))).alias("telling"),
-                 F.min(F.struct("n", "first")).alias("from"))
+                 F.min(F.when(F.col("words") > 3, F.struct("n", "first"))).alias("from"))
             .where(F.col("telling") >= min_words)
             .select("doc_id", "start", "end", "words", F.col("from.first.doc_id").alias("first_doc_id"),
                     F.col("from.first.start").alias("first_start")))
