@@ -18,16 +18,18 @@ BATCH, BASE, UPTO, READERS = "_batch", "_base", "upto=", "_readers"
 
 def landing_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                    files_per_batch: int | None = None) -> DataFrame:
-    """Files ``<table>*.parquet`` of ``folder`` as a stream, with ``_arrival``:
-    (file time, file path, row position), which orders rows as they landed."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """What lands in ``folder`` as ``<table>*.parquet`` as a stream: files, and folders
+    of part files. ``_arrival`` (file time, file path, row position) orders rows as
+    they landed. The parts of a folder have no time, since tasks finish in any order;
+    they come first, by name."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).withColumn(
-        "_arrival", F.struct(F.col("_metadata.file_modification_time").alias("t"),
-                             F.col("_metadata.file_path").alias("f"),
-                             F.col("_metadata.row_index").alias("r")))
+    path = F.col("_metadata.file_path")
+    part = path.rlike(rf"/{table}[^/]*\.parquet/")
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet").withColumn(
+        "_arrival", F.struct(F.when(~part, F.col("_metadata.file_modification_time")).alias("t"),
+                             path.alias("f"), F.col("_metadata.row_index").alias("r")))
 
 
 def batch_writer(root: str) -> Callable[[DataFrame, int], None]:

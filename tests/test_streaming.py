@@ -6,10 +6,13 @@ import glob
 import os
 import time
 
+import duckdb
 import pyarrow.parquet as pq
 
+from cartwheel import jobs
 from cartwheel.streaming import orders as so
 from cartwheel.streaming import payments as sp
+from tests import shop_rows as R
 from tests.conftest import data_dir, duck_over, normalise
 
 
@@ -87,3 +90,14 @@ def test_hourly_payment_outcomes_match_batch(spark, scratch_dir):
     got = normalise(sp.read_hourly_payment_outcomes(spark, f"{scratch_dir}/t").collect())
     want = normalise(duck_over(folder).execute(sp.HOURLY_PAYMENT_OUTCOMES_SQL).fetchall())
     assert got == want
+
+
+def _sql_over_folders(folder: str, table: str, sql: str) -> list[tuple]:
+    """``sql`` over a table that is stored as a folder of part files."""
+    return normalise(duckdb.sql(sql.replace(table, f"read_parquet('{folder}/{table}.parquet/*.parquet')")).fetchall())
+
+
+def test_daily_revenue_reads_a_table_stored_as_a_folder(spark, scratch_dir):
+    folder = R.write_folder(spark, scratch_dir)
+    want = _sql_over_folders(folder, "shop_orders", so.DAILY_REVENUE_SQL)
+    assert normalise(jobs.stream_daily_revenue(spark, folder).collect()) == want != []
