@@ -101,3 +101,16 @@ def test_daily_revenue_reads_a_table_stored_as_a_folder(spark, scratch_dir):
     folder = R.write_folder(spark, scratch_dir)
     want = _sql_over_folders(folder, "shop_orders", so.DAILY_REVENUE_SQL)
     assert normalise(jobs.stream_daily_revenue(spark, folder).collect()) == want != []
+
+
+def test_upsert_takes_the_parts_of_a_folder_by_name(spark, scratch_dir):
+    folder = f"{scratch_dir}/shop_orders.parquet"
+    os.makedirs(folder)
+    for part, status, age in ((0, "pending", 0), (1, "delivered", 1000)):
+        rows = duckdb.sql(f"SELECT * REPLACE ('{status}' AS status) FROM '{data_dir('odd')}/shop_orders.parquet'").arrow()
+        path = f"{folder}/part-0000{part}.parquet"
+        pq.write_table(rows if hasattr(rows, "num_rows") else rows.read_all(), path)
+        os.utime(path, (time.time() - age,) * 2)  # the last part was the first to be written
+    got = jobs.stream_order_upsert(spark, scratch_dir)
+    orders = duckdb.sql(f"SELECT count(DISTINCT order_id) FROM '{folder}/*.parquet'").fetchall()[0][0]
+    assert [tuple(r) for r in got.groupBy("status").count().collect()] == [("delivered", orders)]
