@@ -114,3 +114,9 @@ def test_upsert_takes_the_parts_of_a_folder_by_name(spark, scratch_dir):
     got = jobs.stream_order_upsert(spark, scratch_dir)
     orders = duckdb.sql(f"SELECT count(DISTINCT order_id) FROM '{folder}/*.parquet'").fetchall()[0][0]
     assert [tuple(r) for r in got.groupBy("status").count().collect()] == [("delivered", orders)]
+
+
+def test_hourly_payment_outcomes_read_a_table_stored_as_a_folder(spark, scratch_dir):
+    folder = R.write_folder(spark, scratch_dir)
+    want = _sql_over_folders(folder, "shop_payments", sp.HOURLY_PAYMENT_OUTCOMES_SQL)
+    assert normalise(jobs.stream_payment_outcomes_hourly(spark, folder).collect()) == want != []
