@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from cartwheel import jobs
 from cartwheel import schema as S
 from cartwheel.streaming.unpaid import UNPAID_ORDERS_SQL, match_payments_stream, read_unpaid_orders
 from tests import shop_rows as R
@@ -50,3 +51,8 @@ def test_unpaid_orders_equal_sql_over_the_whole_tables(spark, scratch_dir):
     match_payments_stream(spark, data_dir("odd"), f"{scratch_dir}/t", f"{scratch_dir}/c")
     want = duck_over(data_dir("odd")).execute(UNPAID_ORDERS_SQL).fetchall()
     assert normalise(read_unpaid_orders(spark, f"{scratch_dir}/t").collect()) == normalise(want) != []
+
+
+def test_unpaid_orders_of_tables_stored_as_folders(spark, scratch_dir):
+    got = jobs.stream_unpaid_orders(spark, R.write_folder(spark, scratch_dir))
+    assert normalise(got.collect()) == [(4, R.ts("2024-02-04 12:00:00"), 1)]
