@@ -5,8 +5,11 @@ from __future__ import annotations
 import pytest
 
 from cartwheel import Shop
+from cartwheel.operators import sizing
 from cartwheel.plans import customers, orders, products
+from cartwheel.warehouse import checks
 from cartwheel.warehouse.suite import REPORTS
+from tests import shop_rows as R
 from tests.conftest import data_dir
 
 
@@ -51,3 +54,12 @@ def test_plans_have_no_cartesian_products_or_python(shop, name):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
                 "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_key_checks_deal_keys_over_more_tasks_as_tables_grow(spark, monkeypatch, capsys):
+    monkeypatch.setattr(sizing, "TASK_KEYS", 2)
+    checks.check_primary_keys(R.shop(spark)).explain()
+    assert f", {1 + len(R.ITEMS) // 2})" in capsys.readouterr().out
+    checks.check_foreign_keys(R.shop(spark)).explain()
+    assert f", {1 + len(R.ITEMS) // 2})" in capsys.readouterr().out
+    assert checks.check_primary_keys(R.shop(spark)).count() == 0
