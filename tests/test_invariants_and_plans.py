@@ -6,7 +6,7 @@ import pytest
 
 from cartwheel import Shop
 from cartwheel.operators import sizing
-from cartwheel.plans import customers, orders, products
+from cartwheel.plans import cube, customers, orders, products
 from cartwheel.warehouse import checks
 from cartwheel.warehouse.suite import REPORTS
 from tests import shop_rows as R
@@ -63,3 +63,11 @@ def test_key_checks_deal_keys_over_more_tasks_as_tables_grow(spark, monkeypatch,
     checks.check_foreign_keys(R.shop(spark)).explain()
     assert f", {1 + len(R.ITEMS) // 2})" in capsys.readouterr().out
     assert checks.check_primary_keys(R.shop(spark)).count() == 0
+
+
+def test_sales_cube_multiplies_its_rows_only_by_the_subsets(spark, capsys):
+    df = cube.sales_cube(R.shop(spark))
+    df.explain()
+    assert capsys.readouterr().out.count("Expand") == 1
+    total = df.where("NOT (by_month OR by_country OR by_category)").first()
+    assert (total.num_orders, total.num_buyers) == (5, 4)
