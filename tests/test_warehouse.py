@@ -194,3 +194,10 @@ def test_storing_jobs_replace_what_a_named_root_holds(spark, scratch_dir):
     days = jobs.stream_daily_revenue(spark, folder, f"{scratch_dir}/stream").collect()
     again = jobs.stream_daily_revenue(spark, folder, f"{scratch_dir}/stream").collect()
     assert sorted(again, key=str) == sorted(days, key=str)
+
+
+def test_key_clean_leaves_rows_where_they_are(spark):
+    clean = load.key_clean(R.shop(spark))
+    for table in S.TABLES:
+        plan = clean.table(table)._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan, table
