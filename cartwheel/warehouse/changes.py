@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from cartwheel import Shop
 from cartwheel import schema as S
+from cartwheel.operators.sizing import sized
+from cartwheel.session import checkpointed
 from cartwheel.warehouse import store
-from cartwheel.warehouse.checks import check_primary_keys
+from cartwheel.warehouse.checks import check_primary_keys, row_counts
 from cartwheel.warehouse.load import stored_shop
 
 REPORT_SCHEMA = "table_name string, inserted bigint, updated bigint, unchanged bigint, row_count bigint"
@@ -29,14 +31,14 @@ def unmatched_references(extract: Shop, stored: Shop) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def count_changes(new: DataFrame, stored: DataFrame, key: str) -> tuple[int, int, int]:
-    """How many rows of ``new`` have a key that is not stored, differ from the
-    stored row in any column, and equal it (null equals null)."""
+def changed_rows(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows of ``new`` that are not stored as they are (null equals null), with
+    ``_known``: whether another version of the row is."""
     old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in new.columns])
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in new.columns])
     known = F.col(f"_old_{key}").isNotNull()
-    return tuple(new.join(old, F.col(key) == F.col(f"_old_{key}"), "left")
-                 .agg(F.count_if(~known), F.count_if(known & ~same), F.count_if(known & same)).first())
+    return (new.join(old, F.col(key) == F.col(f"_old_{key}"), "left").where(~(known & same))
+            .select(*new.columns, known.alias("_known")))
 
 
 def apply_changes(extract: Shop, root: str) -> DataFrame:
@@ -51,8 +53,8 @@ def apply_changes(extract: Shop, root: str) -> DataFrame:
     not written again. The others are published together, so a stop part-way
     changes nothing, and a second run finds every row unchanged.
     """
-    spark, stored = extract.spark, stored_shop(extract.spark, root)
-    problems = (check_primary_keys(extract).select("table_name", F.lit("primary key").alias("problem"))
+    spark, stored, counts = extract.spark, stored_shop(extract.spark, root), row_counts(extract)
+    problems = (check_primary_keys(extract, counts).select("table_name", F.lit("primary key").alias("problem"))
                 .unionByName(unmatched_references(extract, stored).select("table_name", F.col("column_name").alias("problem")))
                 .groupBy("table_name", "problem").count().orderBy("table_name", "problem").collect())
     if problems:
@@ -61,13 +63,15 @@ def apply_changes(extract: Shop, root: str) -> DataFrame:
     load_id, report, written = store.new_load_id(), [], {}
     for t in S.TABLES:
         new, old, key = extract.table(t), stored.table(t), S.PRIMARY_KEYS[t]
-        inserted, updated, unchanged = count_changes(new, old, key)
+        changed = checkpointed(changed_rows(new, old, key))
+        inserted, updated = changed.agg(F.count_if(~F.col("_known")), F.count_if("_known")).first()
         rows = before[t] + inserted
         if inserted or updated:
-            kept = old.join(new.select(key), key, "left_anti").select(*new.columns)
-            store.write_unpublished(kept.unionByName(new), root, t, load_id)
+            replaced = sized(changed.where("_known").select(key))
+            kept = old.join(replaced, key, "left_anti").select(*new.columns)
+            store.write_unpublished(kept.unionByName(changed.drop("_known")), root, t, load_id)
             written[t] = rows
-        report.append((t, inserted, updated, unchanged, rows))
+        report.append((t, inserted, updated, counts[t] - inserted - updated, rows))
     if written:
         store.publish(spark, root, load_id, written)
     return spark.createDataFrame(report, REPORT_SCHEMA)

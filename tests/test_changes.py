@@ -8,7 +8,7 @@ import pytest
 
 from cartwheel import schema as S
 from cartwheel.warehouse import store
-from cartwheel.warehouse.changes import apply_changes
+from cartwheel.warehouse.changes import apply_changes, changed_rows
 from cartwheel.warehouse.load import load_warehouse, stored_shop
 from tests import shop_rows as R
 
@@ -55,3 +55,10 @@ def test_a_key_problem_rejects_the_whole_extract(spark, scratch_dir, rows):
     with pytest.raises(ValueError, match="key problems"):
         apply_changes(R.shop(spark, **{**NONE, **rows}), scratch_dir)
     assert store.published(spark, scratch_dir) == before
+
+
+def test_only_new_and_changed_rows_are_found(spark):
+    rows = "id long, name string"
+    stored = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (4, "d")], rows)
+    new = spark.createDataFrame([(1, "a"), (2, "c"), (3, None), (5, None)], rows)
+    assert sorted(map(tuple, changed_rows(new, stored, "id").collect())) == [(2, "c", True), (5, None, False)]
