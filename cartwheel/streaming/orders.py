@@ -37,11 +37,12 @@ def upsert_orders(spark: SparkSession, landing: str, table_root: str, checkpoint
     run_to_end(stream, latest_of_batch, checkpoint)
 
 
-def read_orders_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """The keyed orders table: the latest version of each order."""
-    values = [c for c in ORDER_COLUMNS if c != "order_id"]
+def read_orders_table(spark: SparkSession, table_root: str, columns: list[str] | None = None) -> DataFrame:
+    """The keyed orders table: the latest version of each order, with all columns or
+    with order_id and ``columns`` only, which moves less data."""
+    values = columns or [c for c in ORDER_COLUMNS if c != "order_id"]
     latest = latest_by_key(spark, table_root, ["order_id"], values, "_arrival")
-    return latest.select(*ORDER_COLUMNS)
+    return latest.select("order_id", *values)
 
 
 def daily_revenue_stream(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
