@@ -56,6 +56,19 @@ def test_null_key_and_dangling_references_are_reported(spark):
                   (S.ORDER_ITEMS, "product_id", 99, 1), (S.PAYMENTS, "order_id", 99, 1)}
 
 
+def test_problems_are_counted_without_moving_every_key(spark):
+    far = [(i, *R.USERS[0][1:]) for i in (-1, -64, -65, 63, 64, 2**62, 2**62, 2**62, None, None)]
+    orders = R.ORDERS + [(k, u, None, None, None, None, None, None) for k, u in ((70, -65), (71, -66), (72, -66), (73, 65), (70, None))]
+    shop = R.shop(spark, shop_users=R.USERS + far, shop_orders=orders)
+    counts, problems = checks.rows_and_problems(shop)
+    listed = checks.check_primary_keys(shop).collect() + checks.check_foreign_keys(shop).collect()
+    assert counts == checks.row_counts(shop)
+    assert problems == {t: sum(r["table_name"] == t for r in listed) for t in S.TABLES}
+    assert (problems[S.USERS], problems[S.ORDERS]) == (2, 3)
+    # Five tables whose keys are neighbours: one row each.
+    assert checks.key_marks(R.shop(spark)).count() == 5
+
+
 def test_null_foreign_key_is_accepted(spark, scratch_dir):
     orders = R.ORDERS + [(7, None, R.ts("2024-01-01 00:00:00"), "pending", None, "card",
                           None, None)]
