@@ -66,15 +66,19 @@ def recommend_items(shop: Shop, as_of: dt.datetime = dt.datetime(2024, 7, 1), n:
         .join(bought.groupBy("product_id").agg(F.count("*").alias("buyers")), "product_id", "left")
         .select("product_id", share.alias("share")))
     # Whoever has the most items still finds n others among so many popular ones.
-    top = popularity.orderBy(F.desc("share"), "product_id").limit(n + (most or 0)).agg(
-        F.sort_array(F.collect_list(F.struct((-F.col("share")).alias("s"), F.col("product_id").alias("p")))).alias("t"))
-    popular = owned.select("user_id", F.explode(F.slice(F.array_except(
-        top.select(F.col("t.p")).scalar(), F.col("owned")), 1, n)).alias("product_id"), F.lit(0.0).alias("strength"))
-    linked = (bought.join(companions(shop, as_of), "product_id")
-              .groupBy("user_id", F.col("other").alias("product_id")).agg(F.sum("strength").alias("strength"))
-              .join(bought, ["user_id", "product_id"], "left_anti"))
-    scored = (popular.union(linked.select("user_id", "product_id", "strength"))
-              .groupBy("user_id", "product_id").agg(F.max("strength").alias("strength")).join(popularity, "product_id"))
+    known = popularity.orderBy(F.desc("share"), "product_id").limit(n + (most or 0))
+    top = known.agg(F.sort_array(F.collect_list(F.struct((-F.col("share")).alias("s"), F.col("product_id").alias("p")))).alias("t"))
+    none, had = F.lit(0.0), F.lit(True)
+    popular = (owned.select("user_id", F.explode(F.slice(F.array_except(
+        top.select(F.col("t.p")).scalar(), F.col("owned")), 1, n)).alias("product_id"))
+        .join(F.broadcast(known), "product_id")
+        .select("user_id", "product_id", none.alias("strength"), "share", (~had).alias("had")))
+    others = companions(shop, as_of).join(popularity.withColumnRenamed("product_id", "other"), "other")
+    linked = bought.join(others, "product_id").select("user_id", "other", "strength", "share", ~had)
+    # All that concerns a buyer moves once, to one place: candidates and what they have.
+    scored = (popular.union(linked).union(bought.select("user_id", "product_id", none, none, had)).repartition("user_id")
+              .groupBy("user_id", "product_id")
+              .agg(F.sum("strength").alias("strength"), F.max("share").alias("share"), F.max("had").alias("had")).where("NOT had"))
     best = Window.partitionBy("user_id").orderBy(F.desc(F.col("share") + F.col("strength")), "product_id")
     return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
             .select("user_id", "rank", "product_id"))

@@ -23,6 +23,11 @@ def test_suggestions_fill_up_with_what_the_buyer_lacks(spark):
     assert recommend_items(R.shop(spark), dt.datetime(2020, 1, 1)).count() == 0
 
 
+def test_candidates_of_a_buyer_move_once(spark, capsys):
+    recommend_items(R.shop(spark), AS_OF).explain()
+    assert capsys.readouterr().out.count("hashpartitioning(user_id") == 1
+
+
 def test_items_that_go_together_are_learned(spark):
     orders = [(i, i, dt.datetime(2024, 1, 1), None, None, None, None, None) for i in range(1, 201)]
     items = [(i * 10 + k, i, p, 1, None, None, None) for i in range(1, 201)
