@@ -214,3 +214,8 @@ def test_key_clean_leaves_rows_where_they_are(spark):
     for table in S.TABLES:
         plan = clean.table(table)._jdf.queryExecution().executedPlan().toString()
         assert "hashpartitioning" not in plan, table
+
+
+def test_keys_of_all_tables_meet_in_one_aggregate(spark):
+    plan = checks.key_marks(R.shop(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
